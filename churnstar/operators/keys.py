@@ -55,6 +55,75 @@ def dense_keys(df: DataFrame, order: Sequence[str | Column], name: str, start: i
             .drop("_part", "_offset", "_row_id"))
 
 
+def sums_before(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                values: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Add ``<value>_before``: the sum of each value over the rows that come
+    earlier in ``order`` within the same ``group`` (an exclusive running total).
+
+    ``Window.partitionBy(group)`` would put a large group into one task.  Here
+    the rows are range-partitioned on (group, order), which splits a large group
+    across partitions; each partition sums its own slice, and a group that
+    continues from earlier partitions gets their totals as an offset.  Only
+    groups cut by a partition boundary need an offset, so that table has at most
+    one row per partition and is broadcast.
+    """
+    n = _partition_count(df, partitions)
+    cols = [*group, *order]
+    sorted_rows = reliable_checkpoint(
+        df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id()))
+    totals = sorted_rows.groupBy("_part", *group).agg(
+        *[F.sum(v).alias(f"_total_{v}") for v in values])
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part", *group, *[F.sum(f"_total_{v}").over(earlier).alias(f"_offset_{v}")
+                           for v in values])
+    offsets = offsets.where(F.col(f"_offset_{values[0]}").isNotNull())
+    local = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    with_local = sorted_rows.select(
+        "*", *[F.coalesce(F.sum(v).over(local), F.lit(0)).alias(f"_local_{v}") for v in values])
+    joined = with_local.join(F.broadcast(offsets), ["_part", *group], "left")
+    return joined.select(
+        *df.columns,
+        *[(F.col(f"_local_{v}") + F.coalesce(F.col(f"_offset_{v}"), F.lit(0))).alias(f"{v}_before")
+          for v in values])
+
+
+def last_before(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
+                value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` among rows that come earlier in
+    ``order`` within the same ``group`` (null when there is none).
+
+    Wrapping several columns in a struct, which is never null, gives the
+    previous row (a lag); a column that is null on most rows gives a forward
+    fill.  Descending ``order`` columns look forward instead.  As in
+    ``sums_before``, a large group is split across range partitions; the value
+    carried in from earlier partitions comes from a table with at most one row
+    per partition.
+    """
+    n = _partition_count(df, partitions)
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    sorted_rows = reliable_checkpoint(
+        df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols)
+        .withColumn("_part", F.spark_partition_id()))
+    local = Window.partitionBy("_part", *group).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, -1)
+    slice_last = Window.partitionBy("_part", *group).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    with_local = sorted_rows.select(
+        "*", F.last(value, ignorenulls=True).over(local).alias("_local"),
+        F.last(value, ignorenulls=True).over(slice_last).alias("_slice_last"))
+    slices = with_local.groupBy("_part", *group).agg(F.first("_slice_last").alias("_slice_last"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carries = (slices.select("_part", *group,
+                             F.last("_slice_last", ignorenulls=True).over(earlier).alias("_carry"))
+               .where(F.col("_carry").isNotNull()))
+    joined = with_local.join(F.broadcast(carries), ["_part", *group], "left")
+    return joined.select(*df.columns, F.coalesce("_local", "_carry").alias(name))
+
+
 def first_row_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """For each key, the row with the smallest ``order`` value (ties by the other
     columns).  A map-side partial aggregate keeps hot keys from reaching one task
