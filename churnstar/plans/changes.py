@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnstar import spec
+from churnstar.plans import sql_parts
 from churnstar.operators import changes as ch
 from churnstar.operators import warehouse
 from churnstar.operators.checks import charge_violations
@@ -93,3 +94,88 @@ def orphan_customer_references(spark: SparkSession, folder: str) -> DataFrame:
                .withColumn("relation", F.lit("customer_changes")))
     children = asks.unionByName(touched)
     return children.join(parents, "customerID", "left_anti").select("relation", "customerID", "rows")
+
+
+# Reference SQL: what each job returns, stated over the input tables.
+
+_UPDATES = f"""{sql_parts.OPERATIONAL}, {sql_parts.CHANGES},
+updates AS (
+  SELECT c.* FROM changes c WHERE action = 'UPDATE'
+  AND customerID IN (SELECT CustomerID FROM customers))"""
+
+AUDIT_CUSTOMER_UPDATES_SQL = f"""WITH {_UPDATES},
+chained AS (
+  SELECT u.change_id, u.customerID AS CustomerID, u.changed_at,
+    lag(row(u.Gender, u.IsSeniorCitizen, u.HasPartner, u.HasDependents))
+      OVER (PARTITION BY u.customerID ORDER BY u.changed_at, u.change_id) AS prev,
+    row(k.Gender, k.IsSeniorCitizen, k.HasPartner, k.HasDependents) AS base
+  FROM updates u JOIN customers k ON u.customerID = k.CustomerID),
+old AS (SELECT change_id, CustomerID, changed_at, coalesce(prev, base) AS o FROM chained)
+SELECT row_number() OVER (ORDER BY changed_at, change_id) AS AuditID, change_id, CustomerID,
+       o[1] AS Gender, o[2] AS IsSeniorCitizen, o[3] AS HasPartner, o[4] AS HasDependents,
+       'UPDATE' AS Action, changed_at AS ChangedAt
+FROM old"""
+
+AUDIT_CUSTOMER_DELETES_SQL = f"""WITH {sql_parts.OPERATIONAL}, {sql_parts.CHANGES},
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customerID ORDER BY changed_at, change_id) AS rn
+    FROM changes WHERE action = 'DELETE' AND customerID IN (SELECT CustomerID FROM customers))
+  WHERE rn = 1)
+SELECT row_number() OVER (ORDER BY f.changed_at, f.change_id) AS AuditID, f.change_id,
+       k.CustomerID, k.Gender, k.IsSeniorCitizen, k.HasPartner, k.HasDependents,
+       'DELETE' AS Action, f.changed_at AS ChangedAt
+FROM firsts f JOIN customers k ON f.customerID = k.CustomerID"""
+
+CASCADE_DELETE_CUSTOMERS_SQL = f"""WITH {sql_parts.OPERATIONAL}, {sql_parts.CHANGES},
+gone AS (SELECT DISTINCT customerID AS CustomerID FROM changes WHERE action = 'DELETE'),
+t AS (
+  SELECT 'Customers' AS table_name, CustomerID FROM customers UNION ALL
+  SELECT 'Accounts', CustomerID FROM accounts UNION ALL
+  SELECT 'CustomerServices', CustomerID FROM services UNION ALL
+  SELECT 'EntertainmentServices', CustomerID FROM entertainment)
+SELECT table_name, count(*) AS rows_before,
+       count_if(CustomerID IN (SELECT CustomerID FROM gone)) AS rows_deleted,
+       count(*) - count_if(CustomerID IN (SELECT CustomerID FROM gone)) AS rows_after
+FROM t GROUP BY table_name"""
+
+GUARDED_ACCOUNT_WRITE_SQL = f"""WITH {sql_parts.CHANGES},
+r AS (
+  SELECT batch_id,
+    CASE WHEN TotalCharges < MonthlyCharges AND Tenure > 0 THEN 'total_below_monthly'
+         WHEN MonthlyCharges < 0 THEN 'negative_monthly' END AS rule
+  FROM changes WHERE action IN ('UPDATE', 'INSERT'))
+SELECT batch_id, count(*) AS rows, count(rule) = 0 AS accepted,
+  CASE WHEN count_if(rule = 'total_below_monthly') > 0 THEN 'total_below_monthly'
+       WHEN count(rule) > 0 THEN 'negative_monthly' END AS failed_rule
+FROM r GROUP BY batch_id"""
+
+VALIDATE_CHARGES_SQL = f"""WITH {sql_parts.OPERATIONAL}
+SELECT CustomerID, Tenure, MonthlyCharges, TotalCharges,
+  CASE WHEN TotalCharges < MonthlyCharges AND Tenure > 0 THEN 'total_below_monthly'
+       ELSE 'negative_monthly' END AS failed_rule
+FROM accounts
+WHERE coalesce(TotalCharges < MonthlyCharges AND Tenure > 0, false)
+   OR coalesce(MonthlyCharges < 0, false)"""
+
+ORPHAN_CUSTOMER_REFERENCES_SQL = f"""WITH {sql_parts.CHANGES}, {sql_parts.REQUESTS}
+SELECT 'scoring_requests' AS relation, customerID, count(*) AS rows FROM requests
+WHERE customerID IS NOT NULL AND customerID NOT IN (SELECT customerID FROM churn_snapshot)
+GROUP BY customerID
+UNION ALL
+SELECT 'customer_changes', customerID, count(*) FROM changes
+WHERE action IN ('UPDATE', 'DELETE') AND customerID NOT IN (SELECT customerID FROM churn_snapshot)
+GROUP BY customerID"""
+
+NEW_CUSTOMER_DIMENSION_ROWS_SQL = f"""WITH {sql_parts.STAR}, {sql_parts.CHANGES},
+ins AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customerID ORDER BY changed_at, change_id) AS rn
+    FROM changes WHERE action = 'INSERT'
+      AND customerID NOT IN (SELECT CustomerID FROM dim_customer))
+  WHERE rn = 1)
+SELECT (SELECT max(CustomerKey) FROM dim_customer)
+         + row_number() OVER (ORDER BY changed_at, change_id) AS CustomerKey,
+       customerID AS CustomerID, Gender, IsSeniorCitizen, HasPartner, HasDependents,
+       DATE '2024-07-01' AS StartDate, CAST(NULL AS DATE) AS EndDate, true AS IsCurrent
+FROM ins"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnstar import spec
+from churnstar.plans import sql_parts
 from churnstar.operators import cleaning, profiling
 from churnstar.operators.keys import dense_keys
 from churnstar.operators.normalise import duplicate_report
@@ -72,3 +73,59 @@ def check_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_snapshot(spark, folder)
     return (lines.groupBy("customerID").agg(F.count(F.lit(1)).alias("line_count"))
             .where((F.col("line_count") > 1) | F.col("customerID").isNull()))
+
+
+# Reference SQL: what each report returns, stated over the input tables.
+
+CLEAN_SNAPSHOT_SQL = f"WITH {sql_parts.CLEAN} SELECT * FROM clean"
+
+_TOKEN_LIST = "'', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None', '<NA>', '#N/A'"
+READ_SNAPSHOT_NULL_TOKENS_SQL = "SELECT " + ", ".join(
+    c if c in ("source_order", "customerID", "SeniorCitizen", "tenure", "MonthlyCharges")
+    else f"CASE WHEN {c} IN ({_TOKEN_LIST}) THEN NULL ELSE {c} END AS {c}"
+    for c in spec.RAW_COLUMNS) + " FROM churn_snapshot"
+
+COERCION_FAILURES_SQL = f"""
+SELECT count(*) AS total_lines, count_if(TotalCharges IS NULL) AS null_before,
+       count_if({sql_parts.parsed_number('TotalCharges')} IS NULL) AS missing_after,
+       count_if(TotalCharges IS NOT NULL AND {sql_parts.stripped('TotalCharges')} = '') AS blank_lines
+FROM churn_snapshot"""
+
+_MISSING = {c: (f"({c} IS NULL OR isnan({c}))" if c == "MonthlyCharges" else f"{c} IS NULL")
+            for c in spec.RAW_COLUMNS}
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS position, '{c}' AS column_name, count_if({_MISSING[c]}) AS null_count "
+    f"FROM churn_snapshot" for i, c in enumerate(spec.RAW_COLUMNS))
+
+PROFILE_SCHEMA_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS position, '{c}' AS column_name, "
+    f"'{spec.RAW_SCHEMA[c].dataType.simpleString()}' AS data_type, "
+    f"count_if(NOT ({_MISSING[c]})) AS non_null_count FROM churn_snapshot"
+    for i, c in enumerate(spec.RAW_COLUMNS))
+
+SNAPSHOT_ROW_COUNT_SQL = """
+SELECT count(*) AS row_count, count(DISTINCT customerID) AS distinct_customers
+FROM churn_snapshot"""
+
+TRAINING_ROWS_SQL = f"WITH {sql_parts.TRAINING} SELECT * FROM training"
+
+REINDEX_TRAINING_ROWS_SQL = f"""WITH {sql_parts.TRAINING}
+SELECT source_order, row_number() OVER (ORDER BY source_order) - 1 AS row_index FROM training"""
+
+CLASS_COUNTS_SQL = f"""WITH {sql_parts.TRAINING},
+c AS (SELECT Churn_Yes, count(*) AS row_count FROM training GROUP BY Churn_Yes)
+SELECT Churn_Yes, row_count, row_count / sum(row_count) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY row_count DESC, Churn_Yes) AS INTEGER) AS rank
+FROM c"""
+
+PREVIEW_SNAPSHOT_SQL = "SELECT * FROM churn_snapshot ORDER BY source_order LIMIT 5"
+
+_OTHERS = ", ".join(c for c in spec.RAW_COLUMNS if c not in ("source_order", "customerID"))
+DEDUPE_SNAPSHOT_CUSTOMERS_SQL = f"""
+SELECT customerID, min(source_order) AS kept_order, count(*) AS line_count,
+       count(DISTINCT row({_OTHERS})) > 1 AS conflicting
+FROM churn_snapshot GROUP BY customerID"""
+
+CHECK_UNIQUE_CUSTOMERS_SQL = """
+SELECT customerID, count(*) AS line_count FROM churn_snapshot GROUP BY customerID
+HAVING count(*) > 1 OR customerID IS NULL"""

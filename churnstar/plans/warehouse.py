@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from churnstar import spec
+from churnstar.plans import sql_parts
 from churnstar.operators import analytics, normalise, warehouse
 from churnstar.operators.cleaning import clean_snapshot
 from churnstar.sources.snapshot import read_snapshot
@@ -114,3 +115,74 @@ def churn_by_segment_rollup(spark: SparkSession, folder: str,
     tables = star(spark, folder, as_of, with_fact_id=False)
     return analytics.churn_by_segment_rollup(tables["FactCustomerChurn"], tables["DimContract"],
                                              tables["DimServices"])
+
+
+# Reference SQL: what each table or report holds, stated over the input tables
+# (load date 2024-07-01).
+
+BUILD_CONTRACTS_SQL = f"WITH {sql_parts.OPERATIONAL} SELECT * FROM contracts"
+BUILD_PAYMENT_METHODS_SQL = f"WITH {sql_parts.OPERATIONAL} SELECT * FROM methods"
+BUILD_CUSTOMERS_SQL = f"WITH {sql_parts.OPERATIONAL} SELECT * FROM customers"
+BUILD_ACCOUNTS_SQL = f"WITH {sql_parts.OPERATIONAL} SELECT * FROM accounts"
+BUILD_CUSTOMER_SERVICES_SQL = f"WITH {sql_parts.OPERATIONAL} SELECT * FROM services"
+BUILD_ENTERTAINMENT_SERVICES_SQL = f"WITH {sql_parts.OPERATIONAL} SELECT * FROM entertainment"
+
+REJOIN_OPERATIONAL_TABLES_SQL = f"""WITH {sql_parts.OPERATIONAL}
+SELECT c.CustomerID AS customerID, c.Gender AS gender, a.Tenure AS tenure,
+       k.ContractType AS Contract, m.PaymentMethodName AS PaymentMethod,
+       CAST(a.MonthlyCharges AS DOUBLE) AS MonthlyCharges,
+       CAST(a.TotalCharges AS DOUBLE) AS TotalCharges, a.Churn, s.InternetService, e.StreamingTV
+FROM customers c JOIN accounts a USING (CustomerID) JOIN services s USING (CustomerID)
+JOIN entertainment e USING (CustomerID)
+LEFT JOIN contracts k ON a.ContractID = k.ContractID
+LEFT JOIN methods m ON a.PaymentMethodID = m.PaymentMethodID"""
+
+CONTRACT_BILLING_PAIRS_SQL = f"""WITH {sql_parts.OPERATIONAL}
+SELECT a.ContractID, a.PaperlessBilling, c.ContractType, count(*) AS accounts
+FROM accounts a JOIN contracts c ON a.ContractID = c.ContractID
+GROUP BY a.ContractID, a.PaperlessBilling, c.ContractType"""
+
+DIM_CUSTOMER_SQL = f"WITH {sql_parts.STAR} SELECT * FROM dim_customer"
+DIM_CONTRACT_SQL = f"WITH {sql_parts.STAR} SELECT * FROM dim_contract"
+DIM_PAYMENT_METHOD_SQL = f"WITH {sql_parts.STAR} SELECT * FROM dim_payment"
+DIM_SERVICES_SQL = f"WITH {sql_parts.STAR} SELECT * FROM dim_services"
+FACT_CUSTOMER_CHURN_SQL = f"""WITH {sql_parts.STAR}
+SELECT FactID, CustomerKey, ServiceKey, ContractKey, TimeKey, PaymentMethodKey, TenureMonths,
+       MonthlyCharges, TotalCharges, ChurnFlag FROM fact"""
+
+FACT_CHURN_REFERENCE_JOIN_SQL = f"""WITH {sql_parts.STAR},
+loose AS (
+  SELECT dc.CustomerKey, ds.ServiceKey, dk.ContractKey, 20240701 AS TimeKey,
+         dp.PaymentMethodKey, a.Tenure AS TenureMonths, a.MonthlyCharges, a.TotalCharges,
+         a.Churn AS ChurnFlag
+  FROM accounts a
+  JOIN dim_customer dc ON a.CustomerID = dc.CustomerID
+  JOIN dim_services ds ON a.CustomerID = ds.CustomerID
+  JOIN dim_contract dk ON a.ContractID = dk.ContractID
+  JOIN dim_payment dp ON a.PaymentMethodID = dp.PaymentMethodID)
+SELECT row_number() OVER (ORDER BY CustomerKey, ContractKey) AS FactID, * FROM loose"""
+
+DIM_TIME_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS TimeKey, CAST(d AS DATE) AS FullDate,
+       CAST(day(d) AS INTEGER) AS Day, CAST(month(d) AS INTEGER) AS Month,
+       CAST(year(d) AS INTEGER) AS Year, CAST(quarter(d) AS INTEGER) AS Quarter,
+       CAST(floor((dayofyear(d) + dayofweek(date_trunc('year', d)) - 1) / 7) + 1 AS INTEGER)
+         AS WeekOfYear,
+       monthname(d) AS MonthName, dayname(d) AS DayName, dayofweek(d) IN (0, 6) AS IsWeekend
+FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)"""
+
+CHURN_BY_CONTRACT_SQL = f"""WITH {sql_parts.STAR}
+SELECT k.ContractType, count(*) AS customers, count_if(f.ChurnFlag) AS churned,
+       count_if(f.ChurnFlag) / count(*) AS churn_rate,
+       CAST(sum(f.MonthlyCharges) AS DECIMAL(20,2)) AS monthly_charges
+FROM fact f JOIN dim_contract k ON f.ContractKey = k.ContractKey
+GROUP BY k.ContractType"""
+
+CHURN_BY_SEGMENT_ROLLUP_SQL = f"""WITH {sql_parts.STAR}
+SELECT CAST(grouping(k.ContractType) + grouping(s.InternetService) AS INTEGER) AS level,
+       k.ContractType, s.InternetService, count(*) AS customers,
+       count_if(f.ChurnFlag) AS churned, count_if(f.ChurnFlag) / count(*) AS churn_rate,
+       avg(CAST(f.MonthlyCharges AS DOUBLE)) AS avg_monthly
+FROM fact f JOIN dim_contract k ON f.ContractKey = k.ContractKey
+JOIN dim_services s ON f.ServiceKey = s.ServiceKey
+GROUP BY ROLLUP (k.ContractType, s.InternetService)"""
