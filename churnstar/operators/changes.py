@@ -104,7 +104,8 @@ def audit_all_rows(customers: DataFrame, as_of: datetime, start: int = 1) -> Dat
                         F.lit(as_of).cast("timestamp_ntz").alias("ChangedAt"))
 
 
-def _event_state(base: DataFrame, changes: DataFrame) -> DataFrame:
+def _event_state(base: DataFrame, changes: DataFrame,
+                 values: list[str] = CUSTOMER_VALUES) -> DataFrame:
     """Per change: whether the customer existed just before it and its values then.
 
     ``base`` holds the current rows (CustomerID and the values) before the feed.
@@ -112,9 +113,9 @@ def _event_state(base: DataFrame, changes: DataFrame) -> DataFrame:
     by updates of existing customers and inserts of absent ones.
     """
     events = (normalise_changes(changes).withColumnRenamed("customerID", "CustomerID")
-              .select("change_id", "CustomerID", "action", "changed_at", *CUSTOMER_VALUES))
+              .select("change_id", "CustomerID", "action", "changed_at", *values))
     marks = base.select("CustomerID", F.lit(True).alias("_initially"),
-                        F.struct(*CUSTOMER_VALUES).alias("_base"))
+                        F.struct(*values).alias("_base"))
     exists_after = (F.when(F.col("action") == "INSERT", True)
                     .when(F.col("action") == "DELETE", False))
     ev = last_before(events.withColumn("_exists_after", exists_after), ["CustomerID"],
@@ -123,26 +124,44 @@ def _event_state(base: DataFrame, changes: DataFrame) -> DataFrame:
         "_exists", F.coalesce("_exists_prior", "_initially", F.lit(False)))
     sets = (((F.col("action") == "UPDATE") & F.col("_exists"))
             | ((F.col("action") == "INSERT") & ~F.col("_exists")))
-    ev = ev.withColumn("_sets", F.when(sets, F.struct(*CUSTOMER_VALUES)))
+    ev = ev.withColumn("_sets", F.when(sets, F.struct(*values)))
     ev = last_before(ev, ["CustomerID"], CHANGE_ORDER, "_sets", "_set_prior")
     return ev.withColumn("_current", F.coalesce("_set_prior", "_base"))
 
 
-def upsert_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
-    """The Customers table after every change in order: updates change existing
-    customers, deletes remove them, inserts add absent ones."""
-    ev = _event_state(customers, changes)
+def upsert(base: DataFrame, changes: DataFrame, values: list[str]) -> DataFrame:
+    """``base`` (keyed by CustomerID) after every change in order: updates change
+    the values of existing rows, deletes remove rows, inserts add absent ones.
+    Columns of ``base`` other than the values are kept (null on inserted rows)."""
+    ev = _event_state(base, changes, values)
     final = ev.groupBy("CustomerID").agg(
         F.max_by(F.col("_sets"), F.when(F.col("_sets").isNotNull(), F.struct(*CHANGE_ORDER)))
         .alias("_last_set"),
         F.max_by(F.col("action"), F.when(F.col("action") != "UPDATE", F.struct(*CHANGE_ORDER)))
         .alias("_last_membership"))
-    merged = customers.select("CustomerID", F.struct(*CUSTOMER_VALUES).alias("_base"),
-                              F.lit(True).alias("_initially")).join(final, "CustomerID", "full")
+    merged = base.withColumn("_initially", F.lit(True)).join(final, "CustomerID", "full")
     alive = F.when(F.col("_last_membership").isNotNull(), F.col("_last_membership") == "INSERT") \
         .otherwise(F.coalesce(F.col("_initially"), F.lit(False)))
-    values = F.coalesce("_last_set", "_base")
-    return merged.where(alive).select("CustomerID", *[values[c].alias(c) for c in CUSTOMER_VALUES])
+    return merged.where(alive).select(*[
+        F.when(F.col("_last_set").isNotNull(), F.col(f"_last_set.{c}")).otherwise(F.col(c)).alias(c)
+        if c in values else F.col(c) for c in base.columns])
+
+
+def upsert_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """The Customers table after every change in order."""
+    return upsert(customers.select("CustomerID", *CUSTOMER_VALUES), changes, CUSTOMER_VALUES)
+
+
+def statement_audit(customers: DataFrame, changes: DataFrame, start: int = 1) -> DataFrame:
+    """Audit rows for a set of changes applied in order: every UPDATE or DELETE
+    that finds its customer logs the values just before it."""
+    ev = _event_state(customers.select("CustomerID", *CUSTOMER_VALUES), changes)
+    hits = ev.where(F.col("action").isin("UPDATE", "DELETE") & F.col("_exists"))
+    rows = hits.select("change_id", "CustomerID",
+                       *[F.col(f"_current.{c}").alias(c) for c in CUSTOMER_VALUES],
+                       F.col("changed_at").alias("ChangedAt"), F.col("action").alias("Action"))
+    keyed = dense_keys(rows, ["ChangedAt", "change_id"], "AuditID", start=start)
+    return keyed.select(*AUDIT_COLUMNS)
 
 
 HISTORY_COLUMNS = ["CustomerID", "version", *CUSTOMER_VALUES, "valid_from", "valid_to", "IsCurrent"]
