@@ -225,12 +225,15 @@ def as_of_versions(requests: DataFrame, history: DataFrame, key: str = "customer
     """
     versions = history.select(
         F.col("CustomerID").alias(key), F.col("valid_from").alias("_t"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("long").alias("request_id"),
+        F.col("version").cast("long").alias("_seq"), F.lit(None).cast("long").alias("request_id"),
         F.struct("version", "Gender", "valid_to").alias("_version"))
-    asks = requests.select(key, F.col(time).alias("_t"), F.lit(1).alias("_kind"), "request_id",
+    asks = requests.select(key, F.col(time).alias("_t"), F.lit(1).alias("_kind"),
+                           F.col("request_id").alias("_seq"), "request_id",
                            F.lit(None).cast(versions.schema["_version"].dataType).alias("_version"))
     timeline = versions.unionByName(asks)
-    found = last_before(timeline, [key], ["_t", "_kind", "request_id"], "_version", "_valid")
+    # Versions opened at the same instant follow their version numbers, so the
+    # later one (a zero-length version precedes it) is the one found.
+    found = last_before(timeline, [key], ["_t", "_kind", "_seq"], "_version", "_valid")
     hit = F.col("_valid").isNotNull() & (F.col("_valid.valid_to").isNull()
                                          | (F.col("_t") < F.col("_valid.valid_to")))
     return found.where(F.col("_kind") == 1).select(

@@ -125,9 +125,9 @@ def last_before(df: DataFrame, group: Sequence[str], order: Sequence[str | Colum
 
 
 def first_row_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """For each key, the row with the smallest ``order`` value (ties by the other
-    columns).  A map-side partial aggregate keeps hot keys from reaching one task
-    with all their rows."""
-    others = [c for c in df.columns if c not in key and c != order]
-    picked = df.groupBy(*key).agg(F.min(F.struct(order, *others)).alias("_first"))
-    return picked.select(*key, "_first.*").select(*df.columns)
+    """For each key, the row with the smallest ``order`` value (``order`` must be
+    unique).  The minimum per key is a hash aggregate combined map-side, so a
+    hot key never reaches one task with all its rows; the rows themselves are
+    then picked by a semi join on the unique ``order``, which spreads evenly."""
+    firsts = df.groupBy(*key).agg(F.min(order).alias(order)).select(order)
+    return df.join(firsts, order, "left_semi").select(*df.columns)

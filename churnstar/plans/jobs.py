@@ -18,6 +18,7 @@ from churnstar.operators import changes as ch
 from churnstar.operators import checks, normalise, warehouse
 from churnstar.operators.cleaning import clean_snapshot, strip_headers
 from churnstar.plans.store import TableStore, Version
+from churnstar.session import reliable_checkpoint
 
 OPERATIONAL = ["Contracts", "PaymentMethods", "Customers", "Accounts", "CustomerServices",
                "EntertainmentServices"]
@@ -96,7 +97,7 @@ def normalise_with_quarantine(raw: DataFrame) -> OperationalLoad:
     kept = normalise.kept_lines(clean)
     later = (clean.join(kept.select("source_order"), "source_order", "left_anti")
              .withColumn("broken_rules", F.array(F.lit("Customers.CustomerID:duplicate"))))
-    checked = checks.with_rule_failures(kept)
+    checked = reliable_checkpoint(checks.with_rule_failures(kept))
     rejected = checked.where(F.size("broken_rules") > 0)
     loaded = checked.where(F.size("broken_rules") == 0).drop("broken_rules")
     return OperationalLoad(normalise.build_operational(loaded), later.unionByName(rejected))

@@ -10,13 +10,15 @@ from churnstar import spec
 from churnstar.plans import sql_parts
 from churnstar.operators import analytics, normalise, warehouse
 from churnstar.operators.cleaning import clean_snapshot
+from churnstar.session import reliable_checkpoint
 from churnstar.sources.snapshot import read_snapshot
 from churnstar.sources.tables import read_table
 
 
 def kept_clean_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The first line of each customer, cleaned."""
-    return clean_snapshot(normalise.kept_lines(read_snapshot(spark, folder)))
+    """The first line of each customer, cleaned.  Materialised once in the shared
+    checkpoint folder because every operational table and dimension reads it."""
+    return reliable_checkpoint(clean_snapshot(normalise.kept_lines(read_snapshot(spark, folder))))
 
 
 def operational_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
