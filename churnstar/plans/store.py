@@ -82,9 +82,12 @@ class TableStore:
     def write(self, name: str, df: DataFrame, schema: T.StructType | None = None,
               partition_by: str | None = None) -> Version:
         """Write a new version of ``name`` to a fresh folder and count it as read
-        back.  With ``schema`` the rows are checked against it first (names,
-        types and order); nullability is checked by the column rules instead."""
+        back.  With ``schema`` the columns must be exactly the schema's; they are
+        cast and ordered to it (a type that cannot be cast fails the write).
+        Nullability is checked by the column rules instead."""
         if schema is not None:
+            if sorted(df.columns) != sorted(schema.names):
+                raise ValueError(f"{name}: columns {df.columns} do not match {schema.names}")
             nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema])
             df = df.to(nullable)
         path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
