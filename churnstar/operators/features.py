@@ -30,6 +30,12 @@ def split_feature(feature: str) -> tuple[str, str | None]:
     raise ValueError(f"unknown feature {feature!r}")
 
 
+def categorical_columns(df: DataFrame, exclude: Sequence[str] = ("customerID",)) -> list[str]:
+    """The text columns of ``df`` in table order, minus ``exclude``."""
+    return [f.name for f in df.schema.fields
+            if f.dataType.simpleString() == "string" and f.name not in exclude]
+
+
 def one_hot_vocabulary(rows: DataFrame, numeric: Sequence[str] = tuple(spec.NUMERIC_FEATURES),
                        categorical: Sequence[str] = tuple(spec.CATEGORICAL_FEATURES)) -> DataFrame:
     """The encoder's feature list: numeric columns first, then for each text column

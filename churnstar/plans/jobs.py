@@ -17,7 +17,7 @@ from churnstar import spec
 from churnstar.operators import changes as ch
 from churnstar.operators import checks, normalise, warehouse
 from churnstar.operators.cleaning import clean_snapshot, strip_headers
-from churnstar.plans.store import TableStore, Version
+from churnstar.plans.store import PATH_SEPARATOR, TableStore, Version
 from churnstar.session import reliable_checkpoint
 
 OPERATIONAL = ["Contracts", "PaymentMethods", "Customers", "Accounts", "CustomerServices",
@@ -197,14 +197,10 @@ def clear_operational(store: TableStore, as_of: datetime, start: int | None = No
     if start is None:
         start = next_audit_id(store)
     added = ch.audit_all_rows(customers, as_of, start)
-    added_version = store.write(op("CustomerAudit") + "-added", added)
-    added = store.spark.read.parquet(added_version.path)
-    audit = added
-    if store.exists(op("CustomerAudit")):
-        audit = store.read(op("CustomerAudit")).unionByName(added.drop("change_id"),
-                                                             allowMissingColumns=True)
-    versions = {op("CustomerAudit"): store.write(op("CustomerAudit"), audit.select(
-        *spec.OPERATIONAL_TABLES["CustomerAudit"].names), spec.OPERATIONAL_TABLES["CustomerAudit"])}
+    audit_schema = spec.OPERATIONAL_TABLES["CustomerAudit"]
+    versions = {op("CustomerAudit"): store.append(op("CustomerAudit"),
+                                                  added.select(*audit_schema.names), audit_schema)}
+    added = store.spark.read.parquet(versions[op("CustomerAudit")].path.split(PATH_SEPARATOR)[-1])
     for name in ["EntertainmentServices", "CustomerServices", "Accounts", "PaymentMethods",
                  "Contracts", "Customers"]:
         versions[op(name)] = store.write(

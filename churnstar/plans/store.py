@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+PATH_SEPARATOR = ","  # an appended table lists its folders, oldest first
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("run_key", T.StringType()), T.StructField("run_date", T.StringType()),
     T.StructField("table_name", T.StringType()), T.StructField("path", T.StringType()),
@@ -65,10 +67,11 @@ class TableStore:
         return name in self.manifest()
 
     def read(self, name: str) -> DataFrame:
+        """The current version; an appended table is the union of its folders."""
         entry = self.manifest().get(name)
         if entry is None:
             raise KeyError(f"table {name} has not been published in {self.root}")
-        return self.spark.read.parquet(entry["path"])
+        return self.spark.read.parquet(*entry["path"].split(PATH_SEPARATOR))
 
     def row_counts(self, names: list[str] | None = None) -> DataFrame:
         """table_name and row_count of the published tables."""
@@ -98,6 +101,17 @@ class TableStore:
         rows = self.spark.read.parquet(path).count()
         return Version(path, rows, partition_by)
 
+    def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> Version:
+        """Write ``df`` as a new folder and return a version holding the table's
+        current folders plus it, so publishing it appends without rewriting the
+        rows already there.  Columns are matched by name."""
+        added = self.write(name, df, schema)
+        entry = self.manifest().get(name)
+        if entry is None:
+            return added
+        return Version(entry["path"] + PATH_SEPARATOR + added.path,
+                       int(entry["row_count"]) + added.row_count, entry["partition_by"])
+
     def publish(self, versions: Mapping[str, Version], run_date: str = "",
                 carry_over: bool = True) -> str:
         """Make the versions current together by writing one manifest; tables not

@@ -28,7 +28,9 @@ def read_snapshot_csv(spark: SparkSession, path: str,
     """Read the churn CSV with a header, stripped column names and file positions.
 
     The columns are read as text and typed by name, since the file does not fix
-    their order; ``null_tokens`` are turned into nulls in text columns.
+    their order (a column the file lacks is null, a value that does not parse
+    as its type is null); ``null_tokens`` are turned into nulls in text columns.
+    White space inside values is kept for the cleaning step.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("inferSchema", False).csv(path))
@@ -39,8 +41,11 @@ def read_snapshot_csv(spark: SparkSession, path: str,
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"))
     numbered = dense_keys(positioned, ["_file", "_block", "_seq"], "source_order")
+    present = set(numbered.columns)
     typed = numbered.select(*[
-        F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name != "source_order"
-        else F.col("source_order") for f in spec.RAW_SCHEMA.fields])
+        F.col("source_order") if f.name == "source_order"
+        else F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in present
+        else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in spec.RAW_SCHEMA.fields])
     return null_tokens_to_nulls(typed, null_tokens)
 

@@ -30,3 +30,9 @@ def scan_table(spark: SparkSession, source: str, options: dict[str, str] | None
     if options and "url" in options:
         return spark.read.format("jdbc").options(dbtable=source, **options).load()
     return spark.table(source)
+
+
+def from_records(spark: SparkSession, records: list[dict], schema: T.StructType) -> DataFrame:
+    """A DataFrame from a few dictionaries, such as one scoring form entry; fields
+    the schema lacks are ignored and missing ones are null."""
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in records], schema)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnstar import spec
 from churnstar.operators import changes as ch
 from churnstar.plans.store import TableStore
+from churnstar.session import reliable_checkpoint
 
 ACCOUNT_VALUES = ["Tenure", "MonthlyCharges", "TotalCharges"]
 APPLIED = "operational/AppliedBatches"
@@ -35,7 +36,7 @@ def apply_change_batch(store: TableStore, batch: DataFrame) -> None:
     verdicts = ch.guard_batches(fresh)
     if verdicts.isEmpty():
         return
-    verdicts = spark.read.parquet(store.write("operational/BatchVerdicts", verdicts).path)
+    verdicts = reliable_checkpoint(verdicts)
     accepted = fresh.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
     customers = store.read(CUSTOMERS)
     accounts = store.read(ACCOUNTS)
@@ -43,8 +44,7 @@ def apply_change_batch(store: TableStore, batch: DataFrame) -> None:
     if store.exists(AUDIT):
         start = (store.read(AUDIT).agg(F.max("AuditID")).first()[0] or 0) + 1
     audit_rows = ch.statement_audit(customers, accepted, start)
-    audit_version = store.write(AUDIT + "-new", audit_rows)
-    audit_rows = spark.read.parquet(audit_version.path)
+    audit_rows = reliable_checkpoint(audit_rows)
     per_batch = (audit_rows.join(ch.normalise_changes(accepted).select("change_id", "batch_id"),
                                  "change_id")
                  .groupBy("batch_id").agg(F.count(F.lit(1)).alias("audit_rows")))
@@ -52,16 +52,13 @@ def apply_change_batch(store: TableStore, batch: DataFrame) -> None:
            .select("batch_id", "rows", "accepted", "failed_rule",
                    F.coalesce("audit_rows", F.lit(0)).cast("long").alias("audit_rows")))
     audit_schema = spec.OPERATIONAL_TABLES["CustomerAudit"]
-    new_audit = audit_rows.select(*audit_schema.names)
-    if store.exists(AUDIT):
-        new_audit = store.read(AUDIT).select(*audit_schema.names).unionByName(new_audit)
     versions = {
         CUSTOMERS: store.write(CUSTOMERS, ch.upsert(customers, accepted, ch.CUSTOMER_VALUES),
                                spec.OPERATIONAL_TABLES["Customers"]),
         ACCOUNTS: store.write(ACCOUNTS, ch.upsert(accounts, accepted, ACCOUNT_VALUES),
                               spec.OPERATIONAL_TABLES["Accounts"]),
-        AUDIT: store.write(AUDIT, new_audit, audit_schema),
-        APPLIED: store.write(APPLIED, applied.unionByName(log)),
+        AUDIT: store.append(AUDIT, audit_rows.select(*audit_schema.names), audit_schema),
+        APPLIED: store.append(APPLIED, log),
     }
     store.publish(versions)
 
