@@ -3,7 +3,7 @@ history.
 
 Changes to one customer apply in (changed_at, change_id) order.  Sequential
 state per customer (whether it exists, its current values, its version) is
-derived with ``last_before`` and ``sums_before``, which split a busy customer
+derived with the scans of ``operators.keys``, which split a busy customer
 across range partitions instead of sending all its changes to one task.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnstar.functions import strip_text
-from churnstar.operators.keys import dense_keys, last_before, sums_before
+from churnstar.operators.keys import dense_keys, last_before, ordered_scan
 
 CUSTOMER_VALUES = ["Gender", "IsSeniorCitizen", "HasPartner", "HasDependents"]
 AUDIT_COLUMNS = ["AuditID", "change_id", "CustomerID", *CUSTOMER_VALUES, "Action", "ChangedAt"]
@@ -194,11 +194,11 @@ def merge_history(history: DataFrame, changes: DataFrame) -> DataFrame:
               | ((F.col("action") == "DELETE") & F.col("_exists")))
     ev = ev.withColumns({"_opens": opens.cast("long"),
                          "_close_at": F.when(closes, F.col("changed_at"))})
-    # Version numbers: the customer's last version so far plus the openings up to here.
-    ev = sums_before(ev, ["CustomerID"], CHANGE_ORDER, ["_opens"])
-    # Each version ends at the first closing change after the one that opened it.
-    ev = last_before(ev, ["CustomerID"], [F.col("changed_at").desc(), F.col("change_id").desc()],
-                     "_close_at", "_next_close")
+    # One pass gives version numbers (the openings before each change) and the
+    # end of each version (the first closing change after the one opening it).
+    ev = ordered_scan(ev, ["CustomerID"], CHANGE_ORDER,
+                      [("sum_before", "_opens", "_opens_before"),
+                       ("first_after", "_close_at", "_next_close")])
     last_version = history.groupBy("CustomerID").agg(F.max("version").alias("_last_version"))
     ev = ev.join(last_version, "CustomerID", "left")
     opened = ev.where(F.col("_opens") == 1).select(

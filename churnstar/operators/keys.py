@@ -55,73 +55,87 @@ def dense_keys(df: DataFrame, order: Sequence[str | Column], name: str, start: i
             .drop("_part", "_offset", "_row_id"))
 
 
-def sums_before(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                values: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Add ``<value>_before``: the sum of each value over the rows that come
-    earlier in ``order`` within the same ``group`` (an exclusive running total).
+def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
+                 outputs: Sequence[tuple[str, str, str]],
+                 partitions: int | None = None) -> DataFrame:
+    """Scans along ``order`` within each ``group``, in one pass.
 
-    ``Window.partitionBy(group)`` would put a large group into one task.  Here
-    the rows are range-partitioned on (group, order), which splits a large group
-    across partitions; each partition sums its own slice, and a group that
-    continues from earlier partitions gets their totals as an offset.  Only
-    groups cut by a partition boundary need an offset, so that table has at most
-    one row per partition and is broadcast.
-    """
-    n = _partition_count(df, partitions)
-    cols = [*group, *order]
-    sorted_rows = reliable_checkpoint(
-        df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id()))
-    totals = sorted_rows.groupBy("_part", *group).agg(
-        *[F.sum(v).alias(f"_total_{v}") for v in values])
-    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_part", *group, *[F.sum(f"_total_{v}").over(earlier).alias(f"_offset_{v}")
-                           for v in values])
-    offsets = offsets.where(F.col(f"_offset_{values[0]}").isNotNull())
-    local = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    with_local = sorted_rows.select(
-        "*", *[F.coalesce(F.sum(v).over(local), F.lit(0)).alias(f"_local_{v}") for v in values])
-    joined = with_local.join(F.broadcast(offsets), ["_part", *group], "left")
-    return joined.select(
-        *df.columns,
-        *[(F.col(f"_local_{v}") + F.coalesce(F.col(f"_offset_{v}"), F.lit(0))).alias(f"{v}_before")
-          for v in values])
+    ``outputs`` holds (kind, column, name) triples:
 
+    * ``last_before``: the latest non-null value among earlier rows (a forward
+      fill; wrapping columns in a struct, which is never null, gives a lag),
+    * ``first_after``: the earliest non-null value among later rows,
+    * ``sum_before``: the sum over earlier rows (an exclusive running total).
 
-def last_before(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
-                value: str, name: str, partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the latest non-null ``value`` among rows that come earlier in
-    ``order`` within the same ``group`` (null when there is none).
-
-    Wrapping several columns in a struct, which is never null, gives the
-    previous row (a lag); a column that is null on most rows gives a forward
-    fill.  Descending ``order`` columns look forward instead.  As in
-    ``sums_before``, a large group is split across range partitions; the value
-    carried in from earlier partitions comes from a table with at most one row
-    per partition.
+    ``Window.partitionBy(group)`` would put a large group into one task.  Here
+    the rows are range-partitioned on (group, order), which also splits a large
+    group across partitions, and each partition scans its own slice.  A group
+    cut by a partition boundary takes a carry from the slices before or after
+    it; at most one group per partition is cut on each side, so the carry table
+    has at most two rows per partition and is broadcast.  The partitioned rows
+    are checkpointed so every step sees the same partitions.
     """
     n = _partition_count(df, partitions)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     sorted_rows = reliable_checkpoint(
         df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols)
         .withColumn("_part", F.spark_partition_id()))
-    local = Window.partitionBy("_part", *group).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, -1)
-    slice_last = Window.partitionBy("_part", *group).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    with_local = sorted_rows.select(
-        "*", F.last(value, ignorenulls=True).over(local).alias("_local"),
-        F.last(value, ignorenulls=True).over(slice_last).alias("_slice_last"))
-    slices = with_local.groupBy("_part", *group).agg(F.first("_slice_last").alias("_slice_last"))
-    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    carries = (slices.select("_part", *group,
-                             F.last("_slice_last", ignorenulls=True).over(earlier).alias("_carry"))
-               .where(F.col("_carry").isNotNull()))
-    joined = with_local.join(F.broadcast(carries), ["_part", *group], "left")
-    return joined.select(*df.columns, F.coalesce("_local", "_carry").alias(name))
+    in_slice = Window.partitionBy("_part", *group).orderBy(*order_cols)
+    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    after = in_slice.rowsBetween(1, Window.unboundedFollowing)
+    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local, summary = [], []
+    for i, (kind, column, _) in enumerate(outputs):
+        if kind == "last_before":
+            local.append(F.last(column, ignorenulls=True).over(before).alias(f"_l{i}"))
+            summary.append(F.last(column, ignorenulls=True).over(whole).alias(f"_s{i}"))
+        elif kind == "first_after":
+            local.append(F.first(column, ignorenulls=True).over(after).alias(f"_l{i}"))
+            summary.append(F.first(column, ignorenulls=True).over(whole).alias(f"_s{i}"))
+        elif kind == "sum_before":
+            local.append(F.coalesce(F.sum(column).over(before), F.lit(0)).alias(f"_l{i}"))
+            summary.append(F.sum(column).over(whole).alias(f"_s{i}"))
+        else:
+            raise ValueError(f"unknown scan {kind!r}")
+    scanned = sorted_rows.select("*", *local, *summary)
+    slices = scanned.groupBy("_part", *group).agg(
+        *[F.first(f"_s{i}").alias(f"_s{i}") for i in range(len(outputs))])
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*group).orderBy("_part").rowsBetween(1, Window.unboundedFollowing)
+    carry_exprs = []
+    for i, (kind, _, _) in enumerate(outputs):
+        if kind == "last_before":
+            carry_exprs.append(F.last(f"_s{i}", ignorenulls=True).over(earlier).alias(f"_c{i}"))
+        elif kind == "first_after":
+            carry_exprs.append(F.first(f"_s{i}", ignorenulls=True).over(later).alias(f"_c{i}"))
+        else:
+            carry_exprs.append(F.sum(f"_s{i}").over(earlier).alias(f"_c{i}"))
+    carries = slices.select("_part", *group, *carry_exprs)
+    carries = carries.where(F.greatest(*[F.col(f"_c{i}").isNotNull()
+                                          for i in range(len(outputs))], F.lit(False)))
+    joined = scanned.join(F.broadcast(carries), ["_part", *group], "left")
+    results = []
+    for i, (kind, _, name) in enumerate(outputs):
+        if kind == "sum_before":
+            results.append((F.col(f"_l{i}") + F.coalesce(F.col(f"_c{i}"), F.lit(0))).alias(name))
+        else:
+            results.append(F.coalesce(f"_l{i}", f"_c{i}").alias(name))
+    return joined.select(*df.columns, *results)
+
+
+def sums_before(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                values: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Add ``<value>_before``: the exclusive running total of each value within
+    its group (see ``ordered_scan``)."""
+    return ordered_scan(df, group, order, [("sum_before", v, f"{v}_before") for v in values],
+                        partitions)
+
+
+def last_before(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
+                value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` among earlier rows of the group
+    (see ``ordered_scan``)."""
+    return ordered_scan(df, group, order, [("last_before", value, name)], partitions)
 
 
 def first_row_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:

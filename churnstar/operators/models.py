@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from churnstar import spec
 from churnstar.functions import parse_number
+from churnstar.session import reliable_checkpoint
 
 
 @dataclass(frozen=True)
@@ -65,8 +66,9 @@ def scoring_inputs(lines: DataFrame) -> DataFrame:
 def _estimator(kind: str, n_train: int, label: str, seed: int):
     common = {"featuresCol": "_vector", "labelCol": label}
     if kind == "logistic":
-        # L2 with C = 1 on the summed log loss equals regParam = 1 / n on MLlib's mean loss.
-        return LogisticRegression(maxIter=1000, regParam=1.0 / max(n_train, 1),
+        # L2 with C = 1 on the summed log loss equals regParam = 1 / n on MLlib's
+        # mean loss; the stopping tolerance is the usual 1e-4 of that solver.
+        return LogisticRegression(maxIter=1000, regParam=1.0 / max(n_train, 1), tol=1e-4,
                                   elasticNetParam=0.0, standardization=False, **common)
     if kind == "forest":
         return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=30,
@@ -80,8 +82,10 @@ def _estimator(kind: str, n_train: int, label: str, seed: int):
 def train(train_rows: DataFrame, kind: str, label: str = spec.LABEL, seed: int = 42,
           features: str = "features") -> PipelineModel:
     """Fit one classifier on rows holding a feature array and a 0/1 label."""
-    rows = train_rows.select(array_to_vector(features).alias("_vector"),
-                             F.col(label).cast("double").alias(label))
+    # Materialised once: the solvers pass over the rows many times, and the rows
+    # may come from a long oversampling lineage.
+    rows = reliable_checkpoint(train_rows.select(array_to_vector(features).alias("_vector"),
+                                                 F.col(label).cast("double").alias(label)))
     n = rows.count()
     return Pipeline(stages=[_estimator(kind, n, label, seed)]).fit(rows)
 

@@ -7,7 +7,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from churnstar.operators.keys import dense_keys, first_row_per_key, last_before, sums_before
+from churnstar.operators.keys import (dense_keys, first_row_per_key, last_before, ordered_scan,
+                                      sums_before)
 
 
 def _rows(n=400, seed=7):
@@ -81,3 +82,22 @@ def test_first_row_per_key_keeps_the_earliest_line(spark):
     for r in rows:
         want.setdefault(r[1], r[0])
     assert got == want
+
+
+def test_ordered_scan_computes_several_scans_in_one_pass(spark):
+    rows = _rows(300, seed=11)
+    df = spark.createDataFrame(rows, "id long, grp string, t int, v int")
+    out = {r.id: r for r in ordered_scan(
+        df, ["grp"], ["t", "id"],
+        [("last_before", "v", "prev"), ("first_after", "v", "nxt"), ("sum_before", "v", "total")],
+        partitions=7).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1], r[2], r[0]))
+    for i, r in enumerate(ordered):
+        same = [x for x in ordered if x[1] == r[1]]
+        k = same.index(r)
+        earlier = [x[3] for x in same[:k] if x[3] is not None]
+        later = [x[3] for x in same[k + 1:] if x[3] is not None]
+        got = out[r[0]]
+        assert got.prev == (earlier[-1] if earlier else None)
+        assert got.nxt == (later[0] if later else None)
+        assert got.total == sum(earlier)
