@@ -38,3 +38,41 @@ def churn_by_segment_rollup(fact: DataFrame, dim_contract: DataFrame,
     return rolled.select(level.alias("level"), "ContractType", "InternetService", "customers",
                          "churned", (F.col("churned") / F.col("customers")).alias("churn_rate"),
                          "avg_monthly")
+
+
+def _churn_measures() -> list:
+    """Customers, churned customers and mean monthly charge of a group of fact rows."""
+    return [F.count(F.lit(1)).alias("customers"), F.count_if(F.col("ChurnFlag")).alias("churned"),
+            F.avg(F.col("MonthlyCharges").cast("double")).alias("avg_monthly")]
+
+
+def churn_by_payment_method(fact: DataFrame, dim_payment: DataFrame) -> DataFrame:
+    """Customers, churned, churn rate and mean monthly charge per payment method."""
+    joined = fact.join(dim_payment.select("PaymentMethodKey", "PaymentMethodName"),
+                       "PaymentMethodKey")
+    out = joined.groupBy("PaymentMethodName").agg(*_churn_measures())
+    return out.select("PaymentMethodName", "customers", "churned",
+                      (F.col("churned") / F.col("customers")).alias("churn_rate"), "avg_monthly")
+
+
+def churn_by_tenure_band(fact: DataFrame, band_months: int = 12) -> DataFrame:
+    """The same measures per tenure band of ``band_months`` months (band_start is
+    the band's first month; a null tenure forms its own band)."""
+    band = (F.floor(F.col("TenureMonths") / band_months) * band_months).cast("int")
+    out = fact.groupBy(band.alias("band_start")).agg(*_churn_measures())
+    return out.select("band_start", "customers", "churned",
+                      (F.col("churned") / F.col("customers")).alias("churn_rate"), "avg_monthly")
+
+
+def late_arrivals(events: DataFrame, relation: str, event_time: str, arrival_time: str,
+                  late_after_seconds: int = 3600) -> DataFrame:
+    """Per event day: rows, rows arriving more than ``late_after_seconds`` after
+    their event time, and the largest delay in hours."""
+    delay = (F.unix_micros(F.col(arrival_time).cast("timestamp"))
+             - F.unix_micros(F.col(event_time).cast("timestamp"))) / 1e6
+    return (events.groupBy(F.to_date(event_time).alias("event_date"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_if(delay > late_after_seconds).alias("late_rows"),
+                 (F.max(delay) / 3600.0).alias("max_delay_hours"))
+            .select(F.lit(relation).alias("relation"), "event_date", "rows", "late_rows",
+                    "max_delay_hours"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnstar import spec
 from churnstar.plans import sql_parts
 from churnstar.operators import changes as ch
-from churnstar.operators import warehouse
+from churnstar.operators import analytics, warehouse
 from churnstar.operators.checks import charge_violations
 from churnstar.plans.requests import requests
 from churnstar.plans.warehouse import build_customers, operational_tables
@@ -96,6 +96,16 @@ def orphan_customer_references(spark: SparkSession, folder: str) -> DataFrame:
     return children.join(parents, "customerID", "left_anti").select("relation", "customerID", "rows")
 
 
+def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How late scoring requests and changes reach the logs, per event day: the
+    basis for the streams' watermark delays.  Repeated ids count once."""
+    asks = analytics.late_arrivals(requests(spark, folder), "scoring_requests",
+                                   "requested_at", "received_at")
+    changed = analytics.late_arrivals(feed(spark, folder).dropDuplicates(["change_id"]),
+                                      "customer_changes", "changed_at", "arrived_at")
+    return asks.unionByName(changed)
+
+
 # Reference SQL: what each job returns, stated over the input tables.
 
 _UPDATES = f"""{sql_parts.OPERATIONAL}, {sql_parts.CHANGES},
@@ -179,3 +189,14 @@ SELECT (SELECT max(CustomerKey) FROM dim_customer)
        customerID AS CustomerID, Gender, IsSeniorCitizen, HasPartner, HasDependents,
        DATE '2024-07-01' AS StartDate, CAST(NULL AS DATE) AS EndDate, true AS IsCurrent
 FROM ins"""
+
+LATE_ARRIVALS_BY_DAY_SQL = f"""WITH {sql_parts.REQUESTS}, c AS (SELECT DISTINCT ON (change_id) * FROM customer_changes)
+SELECT 'scoring_requests' AS relation, CAST(requested_at AS DATE) AS event_date, count(*) AS rows,
+       count_if(epoch_us(received_at) - epoch_us(requested_at) > 3600000000) AS late_rows,
+       max(epoch_us(received_at) - epoch_us(requested_at)) / 1e6 / 3600.0 AS max_delay_hours
+FROM requests GROUP BY 2
+UNION ALL
+SELECT 'customer_changes', CAST(changed_at AS DATE), count(*),
+       count_if(epoch_us(arrived_at) - epoch_us(changed_at) > 3600000000),
+       max(epoch_us(arrived_at) - epoch_us(changed_at)) / 1e6 / 3600.0
+FROM c GROUP BY 2"""

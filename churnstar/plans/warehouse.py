@@ -119,6 +119,20 @@ def churn_by_segment_rollup(spark: SparkSession, folder: str,
                                              tables["DimServices"])
 
 
+def churn_by_payment_method(spark: SparkSession, folder: str,
+                            as_of: date = spec.DEFAULT_LOAD_DATE) -> DataFrame:
+    """Churn measures per payment method over the star."""
+    tables = star(spark, folder, as_of, with_fact_id=False)
+    return analytics.churn_by_payment_method(tables["FactCustomerChurn"], tables["DimPaymentMethod"])
+
+
+def churn_by_tenure_band(spark: SparkSession, folder: str,
+                         as_of: date = spec.DEFAULT_LOAD_DATE) -> DataFrame:
+    """Churn measures per 12-month tenure band over the star."""
+    return analytics.churn_by_tenure_band(star(spark, folder, as_of, with_fact_id=False)
+                                          ["FactCustomerChurn"])
+
+
 # Reference SQL: what each table or report holds, stated over the input tables
 # (load date 2024-07-01).
 
@@ -188,3 +202,16 @@ SELECT CAST(grouping(k.ContractType) + grouping(s.InternetService) AS INTEGER) A
 FROM fact f JOIN dim_contract k ON f.ContractKey = k.ContractKey
 JOIN dim_services s ON f.ServiceKey = s.ServiceKey
 GROUP BY ROLLUP (k.ContractType, s.InternetService)"""
+
+CHURN_BY_PAYMENT_METHOD_SQL = f"""WITH {sql_parts.STAR}
+SELECT p.PaymentMethodName, count(*) AS customers, count_if(f.ChurnFlag) AS churned,
+       count_if(f.ChurnFlag) / count(*) AS churn_rate,
+       avg(CAST(f.MonthlyCharges AS DOUBLE)) AS avg_monthly
+FROM fact f JOIN dim_payment p ON f.PaymentMethodKey = p.PaymentMethodKey
+GROUP BY p.PaymentMethodName"""
+
+CHURN_BY_TENURE_BAND_SQL = f"""WITH {sql_parts.STAR}
+SELECT CAST(floor(TenureMonths / 12) * 12 AS INTEGER) AS band_start, count(*) AS customers,
+       count_if(ChurnFlag) AS churned, count_if(ChurnFlag) / count(*) AS churn_rate,
+       avg(CAST(MonthlyCharges AS DOUBLE)) AS avg_monthly
+FROM fact GROUP BY 1"""
