@@ -210,9 +210,13 @@ def clear_operational(store: TableStore, as_of: datetime, start: int | None = No
 
 
 def next_audit_id(store: TableStore) -> int:
+    """One past the largest AuditID.  Ids grow with every append, so only the
+    newest appended folder is read, not the whole log."""
     if not store.exists(op("CustomerAudit")):
         return 1
-    top = store.read(op("CustomerAudit")).agg(F.max("AuditID")).first()[0]
+    top = store.read_newest_part(op("CustomerAudit")).agg(F.max("AuditID")).first()[0]
+    if top is None:
+        top = store.read(op("CustomerAudit")).agg(F.max("AuditID")).first()[0]
     return (top or 0) + 1
 
 

@@ -73,6 +73,14 @@ class TableStore:
             raise KeyError(f"table {name} has not been published in {self.root}")
         return self.spark.read.parquet(*entry["path"].split(PATH_SEPARATOR))
 
+    def read_newest_part(self, name: str) -> DataFrame:
+        """The folder most recently appended to ``name`` (the whole table if it was
+        never appended to)."""
+        entry = self.manifest().get(name)
+        if entry is None:
+            raise KeyError(f"table {name} has not been published in {self.root}")
+        return self.spark.read.parquet(entry["path"].split(PATH_SEPARATOR)[-1])
+
     def row_counts(self, names: list[str] | None = None) -> DataFrame:
         """table_name and row_count of the published tables."""
         entries = self.manifest()

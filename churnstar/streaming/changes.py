@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnstar import spec
 from churnstar.operators import changes as ch
+from churnstar.plans.jobs import next_audit_id
 from churnstar.plans.store import TableStore
 from churnstar.session import reliable_checkpoint
 
@@ -40,9 +41,7 @@ def apply_change_batch(store: TableStore, batch: DataFrame) -> None:
     accepted = fresh.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
     customers = store.read(CUSTOMERS)
     accounts = store.read(ACCOUNTS)
-    start = 1
-    if store.exists(AUDIT):
-        start = (store.read(AUDIT).agg(F.max("AuditID")).first()[0] or 0) + 1
+    start = next_audit_id(store)
     audit_rows = ch.statement_audit(customers, accepted, start)
     audit_rows = reliable_checkpoint(audit_rows)
     per_batch = (audit_rows.join(ch.normalise_changes(accepted).select("change_id", "batch_id"),
