@@ -20,7 +20,8 @@ def build_session(app_name: str = "churnstar", master: str | None = None,
     """Create or reuse a session with the settings the jobs assume.
 
     ANSI mode stays on, adaptive execution re-plans joins and partition counts
-    at run time, and the web UI is off.
+    at run time and splits skewed join partitions, checkpoint files are removed
+    once nothing refers to them, and the web UI is off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +32,7 @@ def build_session(app_name: str = "churnstar", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
