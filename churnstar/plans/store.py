@@ -48,11 +48,21 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._current: dict[str, dict] | None = None
 
     # Reading
 
-    def manifest(self) -> dict[str, dict]:
-        """The newest published manifest: table name to its entry; empty if none."""
+    def manifest(self, refresh: bool = False) -> dict[str, dict]:
+        """The newest published manifest: table name to its entry; empty if none.
+
+        It is read once and then kept, updated by this object's own publishes
+        (one writer per store); ``refresh`` reads it again, as a long-lived
+        reader should before each use."""
+        if self._current is None or refresh:
+            self._current = self._read_manifest()
+        return dict(self._current)
+
+    def _read_manifest(self) -> dict[str, dict]:
         try:
             rows = (self.spark.read.schema(MANIFEST_SCHEMA)
                     .json(f"{self.root}/_manifests/*/"))
@@ -133,6 +143,8 @@ class TableStore:
         rows = [(run_key, run_date, n, p, int(c), pb) for n, (p, c, pb) in sorted(entries.items())]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_manifests/{run_key}"))
+        self._current = {n: dict(zip(MANIFEST_SCHEMA.names, row)) for row in rows
+                         for n in [row[2]]}
         return run_key
 
     def last_run_date(self) -> str | None:
