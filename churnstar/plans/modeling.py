@@ -11,7 +11,7 @@ from churnstar import spec
 from churnstar.operators import metrics, models, sampling
 from churnstar.operators.cleaning import training_rows
 from churnstar.operators.features import one_hot_vocabulary
-from churnstar.session import scratch_folder
+from churnstar.session import reliable_checkpoint, scratch_folder
 from churnstar.sources.snapshot import read_snapshot
 
 SEED = 42
@@ -56,10 +56,17 @@ def smote_oversample_approx(spark: SparkSession, folder: str) -> DataFrame:
     return _smote(spark, folder, exact=False)
 
 
-def _scored_test(prepared: Prepared, kind: str, balanced: bool, name: str):
+def balanced_train(prepared: Prepared) -> DataFrame:
+    """The training rows with SMOTE rows added, materialised for reuse."""
+    return reliable_checkpoint(sampling.smote(prepared.train, spec.LABEL, k=5, seed=SEED))
+
+
+def _scored_test(prepared: Prepared, kind: str, balanced: bool | DataFrame, name: str):
     train = prepared.train
-    if balanced:
-        train = sampling.smote(train, spec.LABEL, k=5, seed=SEED)
+    if isinstance(balanced, DataFrame):
+        train = balanced
+    elif balanced:
+        train = balanced_train(prepared)
     model = models.train(train, kind, seed=SEED)
     scored = models.churn_probability(model, prepared.test)
     return model, scored.select(F.lit(name).alias("model_name"), "source_order", "customerID",
@@ -113,9 +120,10 @@ def compare_churn_models(spark: SparkSession, folder: str) -> DataFrame:
     churn metrics at 0.25, plus each model's best sweep threshold); the boosted
     model is saved as the scoring bundle."""
     prepared = prepare(spark, folder)
+    balanced_rows = balanced_train(prepared)
     scored, boosted = None, None
     for name, (kind, balanced) in MODELS.items():
-        model, rows = _scored_test(prepared, kind, balanced, name)
+        model, rows = _scored_test(prepared, kind, balanced_rows if balanced else False, name)
         scored = rows if scored is None else scored.unionByName(rows)
         if name == "boosted":
             boosted = model
