@@ -102,7 +102,7 @@ def fact_rows(accounts: DataFrame, dim_cust: DataFrame, dim_serv: DataFrame,
             .join(contr, on_contract)
             .join(pay, F.col("PaymentMethodID") == F.col("_pid"))
             .select("CustomerKey", "ServiceKey", "ContractKey",
-                    F.lit(date_key(F.lit(as_of))).alias("TimeKey"), "PaymentMethodKey",
+                    date_key(F.lit(as_of)).alias("TimeKey"), "PaymentMethodKey",
                     F.col("Tenure").alias("TenureMonths"), "MonthlyCharges", "TotalCharges",
                     F.col("Churn").alias("ChurnFlag")))
 
