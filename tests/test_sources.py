@@ -55,3 +55,9 @@ def test_records_and_appends(spark):
     table = store.read("C")
     assert sorted(table.collect()) == [(1, "One year"), (2, "Two year")]
     assert table.where(F.col("ContractID") == 2).count() == 1
+
+
+def test_scan_table_reads_catalog_tables(spark):
+    from churnstar.sources.tables import scan_table
+    spark.range(4).createOrReplaceTempView("scan_probe")
+    assert scan_table(spark, "scan_probe").count() == 4
