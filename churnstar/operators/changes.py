@@ -104,40 +104,43 @@ def audit_all_rows(customers: DataFrame, as_of: datetime, start: int = 1) -> Dat
                         F.lit(as_of).cast("timestamp_ntz").alias("ChangedAt"))
 
 
-def _event_state(base: DataFrame, changes: DataFrame,
-                 values: list[str] = CUSTOMER_VALUES) -> DataFrame:
+def _event_state(base: DataFrame, changes: DataFrame, values: list[str] = CUSTOMER_VALUES,
+                 order: list[str] = CHANGE_ORDER) -> DataFrame:
     """Per change: whether the customer existed just before it and its values then.
 
     ``base`` holds the current rows (CustomerID and the values) before the feed.
     Existence after an INSERT is true and after a DELETE false; values are set
     by updates of existing customers and inserts of absent ones.
     """
+    extra = [c for c in order if c not in ("change_id", "changed_at")]
     events = (normalise_changes(changes).withColumnRenamed("customerID", "CustomerID")
-              .select("change_id", "CustomerID", "action", "changed_at", *values))
+              .select("change_id", "CustomerID", "action", "changed_at", *extra, *values))
     marks = base.select("CustomerID", F.lit(True).alias("_initially"),
                         F.struct(*values).alias("_base"))
     exists_after = (F.when(F.col("action") == "INSERT", True)
                     .when(F.col("action") == "DELETE", False))
     ev = last_before(events.withColumn("_exists_after", exists_after), ["CustomerID"],
-                     CHANGE_ORDER, "_exists_after", "_exists_prior")
+                     order, "_exists_after", "_exists_prior")
     ev = ev.join(marks, "CustomerID", "left").withColumn(
         "_exists", F.coalesce("_exists_prior", "_initially", F.lit(False)))
     sets = (((F.col("action") == "UPDATE") & F.col("_exists"))
             | ((F.col("action") == "INSERT") & ~F.col("_exists")))
     ev = ev.withColumn("_sets", F.when(sets, F.struct(*values)))
-    ev = last_before(ev, ["CustomerID"], CHANGE_ORDER, "_sets", "_set_prior")
+    ev = last_before(ev, ["CustomerID"], order, "_sets", "_set_prior")
     return ev.withColumn("_current", F.coalesce("_set_prior", "_base"))
 
 
-def upsert(base: DataFrame, changes: DataFrame, values: list[str]) -> DataFrame:
-    """``base`` (keyed by CustomerID) after every change in order: updates change
-    the values of existing rows, deletes remove rows, inserts add absent ones.
-    Columns of ``base`` other than the values are kept (null on inserted rows)."""
-    ev = _event_state(base, changes, values)
+def upsert(base: DataFrame, changes: DataFrame, values: list[str],
+           order: list[str] = CHANGE_ORDER) -> DataFrame:
+    """``base`` (keyed by CustomerID) after every change in ``order``: updates
+    change the values of existing rows, deletes remove rows, inserts add absent
+    ones.  Columns of ``base`` other than the values are kept (null on inserted
+    rows)."""
+    ev = _event_state(base, changes, values, order)
     final = ev.groupBy("CustomerID").agg(
-        F.max_by(F.col("_sets"), F.when(F.col("_sets").isNotNull(), F.struct(*CHANGE_ORDER)))
+        F.max_by(F.col("_sets"), F.when(F.col("_sets").isNotNull(), F.struct(*order)))
         .alias("_last_set"),
-        F.max_by(F.col("action"), F.when(F.col("action") != "UPDATE", F.struct(*CHANGE_ORDER)))
+        F.max_by(F.col("action"), F.when(F.col("action") != "UPDATE", F.struct(*order)))
         .alias("_last_membership"))
     merged = base.withColumn("_initially", F.lit(True)).join(final, "CustomerID", "full")
     alive = F.when(F.col("_last_membership").isNotNull(), F.col("_last_membership") == "INSERT") \
@@ -152,15 +155,18 @@ def upsert_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert(customers.select("CustomerID", *CUSTOMER_VALUES), changes, CUSTOMER_VALUES)
 
 
-def statement_audit(customers: DataFrame, changes: DataFrame, start: int = 1) -> DataFrame:
-    """Audit rows for a set of changes applied in order: every UPDATE or DELETE
-    that finds its customer logs the values just before it."""
-    ev = _event_state(customers.select("CustomerID", *CUSTOMER_VALUES), changes)
+def statement_audit(customers: DataFrame, changes: DataFrame, start: int = 1,
+                    order: list[str] = CHANGE_ORDER) -> DataFrame:
+    """Audit rows for a set of changes applied in ``order``: every UPDATE or
+    DELETE that finds its customer logs the values just before it; AuditIDs
+    follow the same order."""
+    ev = _event_state(customers.select("CustomerID", *CUSTOMER_VALUES), changes,
+                      CUSTOMER_VALUES, order)
     hits = ev.where(F.col("action").isin("UPDATE", "DELETE") & F.col("_exists"))
-    rows = hits.select("change_id", "CustomerID",
+    rows = hits.select(*order, "CustomerID",
                        *[F.col(f"_current.{c}").alias(c) for c in CUSTOMER_VALUES],
                        F.col("changed_at").alias("ChangedAt"), F.col("action").alias("Action"))
-    keyed = dense_keys(rows, ["ChangedAt", "change_id"], "AuditID", start=start)
+    keyed = dense_keys(rows, order, "AuditID", start=start)
     return keyed.select(*AUDIT_COLUMNS)
 
 

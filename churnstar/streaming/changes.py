@@ -22,6 +22,9 @@ from churnstar.plans.store import TableStore
 from churnstar.session import reliable_checkpoint
 
 ACCOUNT_VALUES = ["Tenure", "MonthlyCharges", "TotalCharges"]
+# Statements apply in arrival-batch order and, within a batch, in change order,
+# so the outcome does not depend on how micro-batches group the batches.
+APPLY_ORDER = ["batch_id", "changed_at", "change_id"]
 APPLIED = "operational/AppliedBatches"
 CUSTOMERS = "operational/Customers"
 ACCOUNTS = "operational/Accounts"
@@ -29,7 +32,8 @@ AUDIT = "operational/CustomerAudit"
 
 
 def apply_change_batch(store: TableStore, batch: DataFrame) -> None:
-    """Apply one micro-batch of changes to the store (idempotent per batch_id)."""
+    """Apply one micro-batch of changes to the store (idempotent per batch_id),
+    statement by statement in ``APPLY_ORDER``."""
     spark = store.spark
     applied = store.read(APPLIED) if store.exists(APPLIED) else spark.createDataFrame(
         [], "batch_id bigint, rows bigint, accepted boolean, failed_rule string, audit_rows bigint")
@@ -42,7 +46,7 @@ def apply_change_batch(store: TableStore, batch: DataFrame) -> None:
     customers = store.read(CUSTOMERS)
     accounts = store.read(ACCOUNTS)
     start = next_audit_id(store)
-    audit_rows = ch.statement_audit(customers, accepted, start)
+    audit_rows = ch.statement_audit(customers, accepted, start, APPLY_ORDER)
     audit_rows = reliable_checkpoint(audit_rows)
     per_batch = (audit_rows.join(ch.normalise_changes(accepted).select("change_id", "batch_id"),
                                  "change_id")
@@ -52,9 +56,10 @@ def apply_change_batch(store: TableStore, batch: DataFrame) -> None:
                    F.coalesce("audit_rows", F.lit(0)).cast("long").alias("audit_rows")))
     audit_schema = spec.OPERATIONAL_TABLES["CustomerAudit"]
     versions = {
-        CUSTOMERS: store.write(CUSTOMERS, ch.upsert(customers, accepted, ch.CUSTOMER_VALUES),
+        CUSTOMERS: store.write(CUSTOMERS, ch.upsert(customers, accepted, ch.CUSTOMER_VALUES,
+                                                    APPLY_ORDER),
                                spec.OPERATIONAL_TABLES["Customers"]),
-        ACCOUNTS: store.write(ACCOUNTS, ch.upsert(accounts, accepted, ACCOUNT_VALUES),
+        ACCOUNTS: store.write(ACCOUNTS, ch.upsert(accounts, accepted, ACCOUNT_VALUES, APPLY_ORDER),
                               spec.OPERATIONAL_TABLES["Accounts"]),
         AUDIT: store.append(AUDIT, audit_rows.select(*audit_schema.names), audit_schema),
         APPLIED: store.append(APPLIED, log),

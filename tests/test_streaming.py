@@ -41,11 +41,15 @@ def test_change_stream_equals_batch_and_survives_restart(spark):
     assert sorted(log.select("batch_id", "rows", "accepted", "failed_rule").collect()) == \
         sorted(verdicts.collect())
     accepted = feed.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
-    batch = ch.upsert_customers(build_customers(spark, folder), accepted)
+    batch = ch.upsert(build_customers(spark, folder), accepted, ch.CUSTOMER_VALUES,
+                      change_stream.APPLY_ORDER)
     streamed = store.read(change_stream.CUSTOMERS)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     audit = store.read(change_stream.AUDIT)
-    assert audit.count() == ch.statement_audit(build_customers(spark, folder), accepted).count()
+    expected = ch.statement_audit(build_customers(spark, folder), accepted, 1,
+                                  change_stream.APPLY_ORDER)
+    assert audit.exceptAll(expected.select(*audit.columns)).count() == 0
+    assert expected.select(*audit.columns).exceptAll(audit).count() == 0
 
 
 def test_scoring_stream_scores_each_request_once_like_batch(spark):
