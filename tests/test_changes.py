@@ -154,3 +154,33 @@ def test_made_up_feed_edge_cases(spark):
     versions = ch.merge_history(ch.open_history(customers, START), feed)
     assert sorted((r.CustomerID, r.version) for r in versions.collect()) == [
         ("A", 1), ("A", 2), ("A", 3), ("B", 1), ("C", 1)]
+
+
+def test_a_customer_with_most_changes_is_split_and_still_exact(spark):
+    # Made-up feed where one customer holds most changes, so the range-partitioned
+    # scans cut its history across several partitions.
+    import random
+    rnd = random.Random(3)
+    customers = spark.createDataFrame(
+        [("HOT", "F", False, False, False), ("COLD", "M", True, True, True)],
+        "CustomerID string, Gender string, IsSeniorCitizen boolean, HasPartner boolean, "
+        "HasDependents boolean")
+    rows = []
+    for i in range(1500):
+        key = "HOT" if rnd.random() < 0.9 else "COLD"
+        action = rnd.choice(["UPDATE", "UPDATE", "UPDATE", "DELETE", "INSERT", " update"])
+        values = (rnd.choice(["F", "M", None]), rnd.random() < 0.5, rnd.random() < 0.5, False)
+        rows.append((i, i // 10, key, action, *values, datetime(2024, 3, 1, 0, i // 60, i % 60)))
+    feed = spark.createDataFrame(rows, "change_id long, batch_id long, customerID string, "
+                                       "action string, Gender string, IsSeniorCitizen boolean, "
+                                       "HasPartner boolean, HasDependents boolean, "
+                                       "changed_at timestamp_ntz")
+    table, history, audit = replay(customers.toPandas(), feed.toPandas().astype(object))
+    got = {r.CustomerID: tuple(getattr(r, v) for v in VALUES)
+           for r in ch.upsert_customers(customers, feed).collect()}
+    assert got == table
+    versions = {(r.CustomerID, r.version): (r.valid_from, r.valid_to)
+                for r in ch.merge_history(ch.open_history(customers, START), feed).collect()}
+    assert versions == {(k, n): (start, end) for k, vs in history.items()
+                        for n, _, start, end in vs}
+    assert ch.statement_audit(customers, feed).count() == len(audit)
