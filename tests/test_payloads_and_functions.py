@@ -13,7 +13,8 @@ from churnstar.operators.payloads import explode_members, parse_payloads
 
 def test_payloads_fall_back_on_any_failure(spark):
     # Made-up fetch results: good, truncated, HTML error page, missing list,
-    # mismatched count, a person without a name, a failed fetch and a null body.
+    # mismatched count, a person without a name, a failed fetch, a null body,
+    # text after the object and an array instead of an object.
     bodies = [
         (1, 200, '{"message": "success", "number": 2, "people": [{"craft": "Vela", "name": "Ña Ço"}, '
                  '{"craft": "Vela", "name": "Jo"}]}'),
@@ -24,11 +25,13 @@ def test_payloads_fall_back_on_any_failure(spark):
         (6, 200, '{"number": 1, "people": [{"craft": "Kestrel"}]}'),
         (7, 429, '{"number": 1, "people": [{"craft": "Kestrel", "name": "Lo"}]}'),
         (8, 200, None),
+        (9, 200, '{"number": 1, "people": []} trailing text'),
+        (10, 200, '[{"number": 1, "people": []}]'),
     ]
     df = spark.createDataFrame(bodies, "payload_id long, status int, body string")
     parsed = {r.payload_id: r for r in parse_payloads(df).collect()}
     assert [p.name for p in parsed[1].people] == ["Ña Ço", "Jo"] and not parsed[1].used_fallback
-    for pid in (2, 3, 4, 7, 8):
+    for pid in (2, 3, 4, 7, 8, 9, 10):
         assert parsed[pid].used_fallback and parsed[pid].number == 0 and parsed[pid].people == []
     assert parsed[5].number == 5 and len(parsed[5].people) == 1
     assert parsed[6].people[0].name is None and not parsed[6].used_fallback
