@@ -114,7 +114,10 @@ def check_scoring_input(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", input_rule_failures(requests, inputs).alias("failed_rules"))
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id: retries are exact copies, so any copy will do, and
-    the copies collapse map-side before the shuffle."""
+def distinct_requests(requests: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per request_id.  Retries are exact copies, so with ``columns`` the
+    needed columns are kept and whole rows de-duplicated, a hash aggregate
+    combined map-side; without, any copy of each id is kept."""
+    if columns:
+        return requests.select(*columns).distinct()
     return requests.dropDuplicates(["request_id"])

@@ -61,7 +61,7 @@ def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_as_of_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    asks = requests(spark, folder).where(F.col("customerID").isNotNull())
+    asks = requests(spark, folder, ["request_id", "customerID", "requested_at"], named_only=True)
     return ch.as_of_versions(asks, customer_history_scd2(spark, folder))
 
 
@@ -85,7 +85,7 @@ def orphan_customer_references(spark: SparkSession, folder: str) -> DataFrame:
     Children are counted per customer first, so a busy customer reaches the
     anti join as one row."""
     parents = read_snapshot(spark, folder).select(F.col("customerID")).distinct()
-    asks = (requests(spark, folder).where(F.col("customerID").isNotNull())
+    asks = (requests(spark, folder, ["request_id", "customerID"], named_only=True)
             .groupBy("customerID").agg(F.count(F.lit(1)).alias("rows"))
             .withColumn("relation", F.lit("scoring_requests")))
     touched = (ch.normalise_changes(feed(spark, folder))
@@ -99,8 +99,9 @@ def orphan_customer_references(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """How late scoring requests and changes reach the logs, per event day: the
     basis for the streams' watermark delays.  Repeated ids count once."""
-    asks = analytics.late_arrivals(requests(spark, folder), "scoring_requests",
-                                   "requested_at", "received_at")
+    asks = analytics.late_arrivals(
+        requests(spark, folder, ["request_id", "requested_at", "received_at"]),
+        "scoring_requests", "requested_at", "received_at")
     changed = analytics.late_arrivals(feed(spark, folder).dropDuplicates(["change_id"]),
                                       "customer_changes", "changed_at", "arrived_at")
     return asks.unionByName(changed)
