@@ -68,8 +68,8 @@ def late_arrivals(events: DataFrame, relation: str, event_time: str, arrival_tim
                   late_after_seconds: int = 3600) -> DataFrame:
     """Per event day: rows, rows arriving more than ``late_after_seconds`` after
     their event time, and the largest delay in hours."""
-    delay = (F.unix_micros(F.col(arrival_time).cast("timestamp"))
-             - F.unix_micros(F.col(event_time).cast("timestamp"))) / 1e6
+    # Differences of zone-less times, so no session time zone shifts them.
+    delay = F.timestamp_diff("MICROSECOND", F.col(event_time), F.col(arrival_time)) / 1e6
     return (events.groupBy(F.to_date(event_time).alias("event_date"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(delay > late_after_seconds).alias("late_rows"),
