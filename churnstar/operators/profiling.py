@@ -84,3 +84,15 @@ def class_counts(df: DataFrame, label: str) -> DataFrame:
 def preview(df: DataFrame, order: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows in ``order``: a top-k, not a full sort."""
     return df.orderBy(order).limit(n)
+
+
+def duplicate_summary(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
+    """One row: the table's rows, its distinct keys and the rows repeating a key.
+
+    Rows are counted per key first (combined map-side, so a key repeated many
+    times moves as one partial count), then summed."""
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    totals = per_key.agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_keys"))
+    return totals.select(F.lit(table_name).alias("table_name"),
+                         F.coalesce("rows", F.lit(0)).alias("rows"), "distinct_keys",
+                         (F.coalesce("rows", F.lit(0)) - F.col("distinct_keys")).alias("repeated_rows"))

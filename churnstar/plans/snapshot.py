@@ -11,6 +11,7 @@ from churnstar.operators import cleaning, profiling
 from churnstar.operators.keys import dense_keys
 from churnstar.operators.normalise import duplicate_report
 from churnstar.sources.snapshot import read_snapshot
+from churnstar.sources.tables import read_table
 
 
 def clean_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +76,27 @@ def check_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
             .where((F.col("line_count") > 1) | F.col("customerID").isNull()))
 
 
+# The key of each input table: rows equal in it are repeats of one record.
+INPUT_KEYS = {
+    "churn_snapshot": ["customerID"],
+    "scoring_requests": ["request_id"],
+    "customer_changes": ["change_id"],
+    "model_scores": ["model_name", "customerID"],
+    "roster_payloads": ["payload_id"],
+}
+
+
+def duplicate_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per input table: rows, distinct keys and rows repeating a key, the share
+    of duplicate data the loads must handle."""
+    parts = [profiling.duplicate_summary(read_table(spark, folder, name), name, key)
+             for name, key in INPUT_KEYS.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # Reference SQL: what each report returns, stated over the input tables.
 
 CLEAN_SNAPSHOT_SQL = f"WITH {sql_parts.CLEAN} SELECT * FROM clean"
@@ -129,3 +151,9 @@ FROM churn_snapshot GROUP BY customerID"""
 CHECK_UNIQUE_CUSTOMERS_SQL = """
 SELECT customerID, count(*) AS line_count FROM churn_snapshot GROUP BY customerID
 HAVING count(*) > 1 OR customerID IS NULL"""
+
+DUPLICATE_DATA_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(key)} FROM {name})) AS distinct_keys, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(key)} FROM {name})) AS repeated_rows "
+    f"FROM {name}" for name, key in INPUT_KEYS.items())
