@@ -13,7 +13,7 @@ same symbol does.
    these windows, and learn which ones start in an earlier document.
 3. The words under such windows are cut.
 
-Names travel in packed arrays, one row per batch of documents and bucket.  Copies
+Names and answers travel in packed arrays, one row per batch and receiving task.  Copies
 within a batch are settled there and one of them is sent on, so a passage found
 in a third of all documents costs a task one entry per batch, not per document.
 """
@@ -177,9 +177,10 @@ def _send_windows(window: int, buckets: int, text: str) -> Callable:
     return run
 
 
-def _answer(batches: Iterator[pa.RecordBatch], windows: bool) -> Iterator[pa.RecordBatch]:
-    """Rows (doc, values): the shared names of symbols, or the starts of windows that an
-    earlier document holds.  A task has all entries of its buckets."""
+def _answer(batches: Iterator[pa.RecordBatch], windows: bool, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Per document, the shared names of its symbols, or the starts of its windows that an
+    earlier document holds; packed by bucket of documents.  A task has all entries of
+    its bucket of names."""
     docs, names, starts, done = [], [], [], []
     for batch in batches:
         flat = {k: batch.column(k).flatten().to_numpy(zero_copy_only=False) for k in ("docs", "names", "starts")}
@@ -198,12 +199,26 @@ def _answer(batches: Iterator[pa.RecordBatch], windows: bool) -> Iterator[pa.Rec
         hit = docs[order] > least if windows else least != most
         done.append((docs[order][hit], starts[order][hit]))
     docs, values = (np.concatenate(x) for x in zip(*done, strict=True))
-    order = np.argsort(docs, kind="stable")
-    docs, values = docs[order], values[order].astype(np.int64)
-    begins = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
+    bucket = (arrays.mix(docs.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((docs, bucket))
+    sizes = np.bincount(bucket, minlength=buckets)
     yield pa.RecordBatch.from_arrays(
-        [pa.array(docs[begins]), arrays.lists(values, np.diff(np.append(begins, len(docs))))],
-        names=["_doc", "_found"])
+        [pa.array(np.arange(buckets), pa.int32()), arrays.lists(docs[order], sizes),
+         arrays.lists(values[order].astype(np.int64), sizes)], names=["bucket", "docs", "found"])
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with all its answers."""
+    packed = [[b.column(k).flatten().to_numpy(zero_copy_only=False) for k in ("docs", "found")] for b in batches]
+    if packed:
+        docs, values = (np.concatenate(x) for x in zip(*packed, strict=True))
+        order = np.argsort(docs, kind="stable")
+        docs = docs[order].astype(np.int64)
+        begins = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(docs[begins]),
+             arrays.lists(values[order].astype(np.int64), np.diff(np.append(begins, len(docs))))],
+            names=["_doc", "_found"])
 
 
 def _cut(window: int) -> Callable:
@@ -249,15 +264,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 4 * parts
     held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
                        F.col(key).cast("long").alias("_key"))
     own_text = F.col(f"_row.`{text}`")
 
     def ask(rows: DataFrame, send: Callable, windows: bool) -> DataFrame:
-        answers = (rows.mapInArrow(send, _PACKED).repartition(parts, "bucket")
-                   .mapInArrow(lambda batches: _answer(batches, windows), "_doc long, _found array<long>"))
-        return answers.groupBy("_doc").agg(F.flatten(F.collect_list("_found")).alias("_found"))
+        return (rows.mapInArrow(send, _PACKED).repartitionById(parts, "bucket")
+                .mapInArrow(lambda batches: _answer(batches, windows, parts),
+                            "bucket int, docs array<long>, found array<long>")
+                .repartitionById(parts, "bucket").mapInArrow(_gather, "_doc long, _found array<long>"))
 
     # Both joins read the same shuffled documents, as both take whole rows from them.
     placed = held.repartition(parts, "_key")
@@ -265,8 +280,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def answered(answers: DataFrame) -> DataFrame:
         return placed.join(answers.hint("shuffle_hash"), F.col("_key") == F.col("_doc"), "left")
 
-    shared = ask(held.select("_key", own_text), _send_symbols(window, buckets), False)
-    repeated = ask(answered(shared).select("_key", "_row", "_found"), _send_windows(window, buckets, text), True)
+    shared = ask(held.select("_key", own_text), _send_symbols(window, parts), False)
+    repeated = ask(answered(shared).select("_key", "_row", "_found"), _send_windows(window, parts, text), True)
     cut = arrays.add_columns(answered(repeated).select("_row", "_found"), F.struct(own_text, "_found"),
                              "n_words long, n_removed long, kept string",
                              lambda: _cut(window))
