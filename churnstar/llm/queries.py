@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnstar.llm import byte_pairs, contamination, fingerprints, pieces, repeats
+from churnstar.llm import (byte_pairs, contamination, fingerprints, language, pages, pieces, repeats, surrogates,
+                           urls, vectors)
 from churnstar.sources.tables import read_table
 
 
@@ -20,6 +21,25 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+#: Host, path and verdict of the rules for crawled pages.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def surrogate_key() -> bytes:
+    """The secret behind surrogates, from SURROGATE_KEY.  Without it they are reproducible by anyone."""
+    return os.environ.get("SURROGATE_KEY", "churnstar").encode()
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from the labelled documents of three of four folds."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4))
+    models = language.fit_languages(docs.where(fold != 2))
+    judged = language.identify_languages(docs.select("doc_id", "text", (fold == 2).alias("held_out")), models)
+    return judged.select("row.doc_id", "row.held_out", "lang_pred", "score", "accepted")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words that 13-word passages of earlier documents cover, and what is left."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -27,6 +47,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's direct links and the smallest vector it is linked to."""
+    return vectors.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    found = pages.extract_text(read_table(spark, folder, "pages"))
+    return found.select("row.page_id", "row.url", F.col("main_text").alias("text"),
+                        F.char_length("main_text").cast("long").alias("n_chars"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the smallest document it is linked to."""
     docs = read_table(spark, folder, "documents")
@@ -59,3 +91,19 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id", F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path and verdict of each page's address under ``URL_RULES``."""
+    rules = spark.range(1).select(F.explode(F.array(*[
+        F.struct(F.lit(h).alias("host"), F.lit(p).alias("path"), F.lit(v).alias("verdict")) for h, p, v in URL_RULES]))
+        .alias("r")).select("r.*")
+    judged = urls.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with surrogates for personal data."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, surrogate_key()).select(
+        "row.doc_id", F.col("clean").alias("text"), "n_replaced")
