@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PART_BYTES = 2 << 20
+SLICE_BYTES = 16 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BYTE_VALUES = np.random.default_rng(20240701).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = np.ones(1, np.uint64)
@@ -121,6 +122,14 @@ def lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of long rows to about ``SLICE_BYTES``, which bounds what a task holds."""
+    for batch in batches:
+        rows = max(1, int(batch.num_rows * min(1.0, SLICE_BYTES / max(batch.nbytes, 1))))
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def add_columns(df: DataFrame, value: str | Column, schema: str,
                 compute: Callable[[], Callable[[pa.Array], dict[str, pa.Array]]]) -> DataFrame:
     """Rows ``(row, <schema>)``: each row of ``df`` as a struct, and new columns
@@ -136,7 +145,7 @@ def add_columns(df: DataFrame, value: str | Column, schema: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = compute()
-        for batch in batches:
+        for batch in _slices(batches):
             if batch.num_rows:
                 made = apply(batch.column(1))
                 yield pa.RecordBatch.from_arrays([batch.column(0), *(made[f.name] for f in new)],

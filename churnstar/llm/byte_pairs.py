@@ -130,12 +130,12 @@ class BytePairs:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each id list; bytes that are no UTF-8 become U+FFFD."""
-        flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        flat = ids.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
         texts, first, begin = [], 0, 0
         while first < len(ends):
             last = max(first + 1, int(np.searchsorted(ends, begin + arrays.PART_BYTES // 4)))
-            part = flat[begin:ends[last - 1]]
+            part = flat[begin:ends[last - 1]].astype(np.int64)
             sizes = self.piece_lengths[part]
             data = self.piece_bytes[arrays.ranges(self.piece_first[part], sizes)].tobytes()
             cuts = np.concatenate([[0], np.cumsum(sizes)])[ends[first:last] - begin].tolist()
