@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PART_BYTES = 2 << 20
-SLICE_BYTES = 16 << 20
+PART_BYTES = 1 << 20
+SLICE_BYTES = 6 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BYTE_VALUES = np.random.default_rng(20240701).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = np.ones(1, np.uint64)

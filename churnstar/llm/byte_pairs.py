@@ -144,8 +144,9 @@ class BytePairs:
         return pa.array(texts, pa.string())
 
 
-def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
-    """``row`` (the document's columns) and ``token_ids`` by the vocabulary at ``path``.
+def encode_texts(docs: DataFrame, path: str, text: str = "text", decoded: bool = False) -> DataFrame:
+    """``row`` (the document's columns) and ``token_ids`` by the vocabulary at ``path``;
+    with ``decoded`` also the text that these ids decode to, from the same task.
 
     Equal to the tokenizer's own encoding without added special tokens,
     truncation or padding.  A special token written out in a text gets its id.  A
@@ -157,9 +158,13 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     def compute():
         pairs = shared.value
         split, lexicon = pairs.splitter(), pairs.lexicon()
-        return lambda texts: {"token_ids": pairs.encode(texts, split, lexicon)}
 
-    return arrays.add_columns(docs, text, "token_ids array<int>", compute)
+        def apply(texts: pa.Array) -> dict[str, pa.Array]:
+            ids = pairs.encode(texts, split, lexicon)
+            return {"token_ids": ids, "decoded": pairs.decode(ids)} if decoded else {"token_ids": ids}
+        return apply
+
+    return arrays.add_columns(docs, text, "token_ids array<int>" + ", decoded string" * decoded, compute)
 
 
 def decode_tokens(encoded: DataFrame, path: str, ids: str = "token_ids") -> DataFrame:

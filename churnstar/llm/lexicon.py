@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
-MOST_WORDS = 200_000
+MOST_WORDS = 120_000
 
 
 class Lexicon(dict):

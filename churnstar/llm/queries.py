@@ -84,12 +84,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-pair token ids of each document, and the text they decode to."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = byte_pairs.encode_texts(docs, tokenizer_path()).select("row.doc_id", "token_ids")
-    decoded = byte_pairs.decode_tokens(encoded, tokenizer_path())
-    ids = F.col("row.token_ids")
-    return decoded.select(
-        "row.doc_id", F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
+    encoded = byte_pairs.encode_texts(docs, tokenizer_path(), decoded=True)
+    return encoded.select(
+        "row.doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

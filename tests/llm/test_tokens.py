@@ -28,10 +28,13 @@ def test_ids_and_round_trip(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS token_ids")
     out = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, PATH), PATH).collect()
     assert len(out) == len(texts)
+    both = {r["row"]["doc_id"]: (r["token_ids"], r["decoded"])
+            for r in byte_pairs.encode_texts(docs, PATH, decoded=True).collect()}
     for r in out:
         text = texts[r["row"]["row"]["doc_id"]] or ""
         ids = reference.encode(text, add_special_tokens=False).ids
         assert r["row"]["token_ids"] == ids, text
+        assert both[r["row"]["row"]["doc_id"]] == (ids, text)
         assert r["decoded"] == reference.decode(ids, skip_special_tokens=False) == text
 
 
