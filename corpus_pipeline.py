@@ -44,9 +44,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
-    encoded = byte_pairs.encode_texts(docs, tokenizer_path()).select("row.doc_id", "row.lang", "row.source", "token_ids")
-    decoded = byte_pairs.decode_tokens(encoded, tokenizer_path())
-    return decoded.select("row.*", F.size("row.token_ids").alias("n_tokens"), F.col("decoded").alias("text"))
+    encoded = byte_pairs.encode_texts(docs, tokenizer_path(), decoded=True)
+    return encoded.select("row.doc_id", "row.lang", "row.source", "token_ids",
+                          F.size("token_ids").alias("n_tokens"), F.col("decoded").alias("text"))
 
 
 def _with_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
