@@ -131,15 +131,17 @@ def _event_state(base: DataFrame, changes: DataFrame, values: list[str] = CUSTOM
 
 
 def upsert(base: DataFrame, changes: DataFrame, values: list[str],
-           order: list[str] = CHANGE_ORDER) -> DataFrame:
+           order: list[str] = CHANGE_ORDER, last_change: str | None = None) -> DataFrame:
     """``base`` (keyed by CustomerID) after every change in ``order``: updates
     change the values of existing rows, deletes remove rows, inserts add absent
     ones.  Columns of ``base`` other than the values are kept (null on inserted
-    rows)."""
+    rows).  ``last_change`` names a column for the id of the last change applied to
+    a row, null if none."""
     ev = _event_state(base, changes, values, order)
     final = ev.groupBy("CustomerID").agg(
         F.max_by(F.col("_sets"), F.when(F.col("_sets").isNotNull(), F.struct(*order)))
         .alias("_last_set"),
+        F.max_by("change_id", F.when(F.col("_sets").isNotNull(), F.struct(*order))).alias("_last_change"),
         F.max_by(F.col("action"), F.when(F.col("action") != "UPDATE", F.struct(*order)))
         .alias("_last_membership"))
     merged = base.withColumn("_initially", F.lit(True)).join(final, "CustomerID", "full")
@@ -147,7 +149,8 @@ def upsert(base: DataFrame, changes: DataFrame, values: list[str],
         .otherwise(F.coalesce(F.col("_initially"), F.lit(False)))
     return merged.where(alive).select(*[
         F.when(F.col("_last_set").isNotNull(), F.col(f"_last_set.{c}")).otherwise(F.col(c)).alias(c)
-        if c in values else F.col(c) for c in base.columns])
+        if c in values else F.col(c) for c in base.columns],
+        *([F.col("_last_change").alias(last_change)] if last_change else []))
 
 
 def upsert_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:

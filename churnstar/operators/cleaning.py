@@ -55,5 +55,4 @@ def training_rows(raw: DataFrame) -> DataFrame:
     return (raw.withColumn("TotalCharges", total)
             .where(F.col("TotalCharges").isNotNull())
             .withColumn(spec.LABEL, yes_is_true("Churn").cast("int"))
-            .select("source_order", "customerID", *spec.NUMERIC_FEATURES,
-                    *spec.CATEGORICAL_FEATURES, spec.LABEL))
+            .select(*[c for c in spec.RAW_COLUMNS if c != "Churn"], spec.LABEL))

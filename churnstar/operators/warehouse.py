@@ -117,16 +117,21 @@ def fact_customer_churn(accounts: DataFrame, dim_cust: DataFrame, dim_serv: Data
     return keyed.select(*spec.WAREHOUSE_TABLES["FactCustomerChurn"].names)
 
 
-def build_star(tables: dict[str, DataFrame], as_of: date, with_fact_id: bool = True,
-               match_billing: bool = True) -> dict[str, DataFrame]:
-    """The four dimensions and the fact from the operational tables."""
-    dims = {
+def build_dimensions(tables: dict[str, DataFrame], as_of: date) -> dict[str, DataFrame]:
+    """The four dimensions from the operational tables."""
+    return {
         "DimCustomer": dim_customer(tables["Customers"], as_of),
         "DimContract": dim_contract(tables["Accounts"], tables["Contracts"], as_of),
         "DimPaymentMethod": dim_payment_method(tables["PaymentMethods"], as_of),
         "DimServices": dim_services(tables["CustomerServices"],
                                     tables["EntertainmentServices"], as_of),
     }
+
+
+def build_star(tables: dict[str, DataFrame], as_of: date, with_fact_id: bool = True,
+               match_billing: bool = True) -> dict[str, DataFrame]:
+    """The dimensions and the fact."""
+    dims = build_dimensions(tables, as_of)
     build = fact_customer_churn if with_fact_id else fact_rows
     dims["FactCustomerChurn"] = build(tables["Accounts"], dims["DimCustomer"],
                                       dims["DimServices"], dims["DimContract"],

@@ -12,8 +12,11 @@ from churnstar.plans import sql_parts
 from churnstar.operators import changes as ch
 from churnstar.operators import analytics, warehouse
 from churnstar.operators.checks import charge_violations
+from churnstar.plans.jobs import op, wh
 from churnstar.plans.requests import requests
+from churnstar.plans.store import TableStore, Version
 from churnstar.plans.warehouse import build_customers, operational_tables
+from churnstar.session import scratch_folder
 from churnstar.sources.snapshot import read_snapshot
 from churnstar.sources.tables import read_table
 
@@ -24,35 +27,61 @@ def feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "customer_changes")
 
 
+CHILDREN = ["Accounts", "CustomerServices", "EntertainmentServices"]
+
+
+def _load_customer_tables(spark: SparkSession, folder: str, label: str) -> TableStore:
+    """A fresh store holding Customers and its child tables as the extract gives them."""
+    store = TableStore(spark, scratch_folder(spark, label))
+    tables = operational_tables(spark, folder)
+    store.publish({op(n): store.write(op(n), tables[n], spec.OPERATIONAL_TABLES[n])
+                   for n in ["Customers", *CHILDREN]})
+    return store
+
+
+def _delete_customers(store: TableStore, changes: DataFrame) -> dict[str, Version]:
+    """New versions of the four tables without the customers that the feed deletes."""
+    kept = ch.cascade_delete({n: store.read(op(n)) for n in ["Customers", *CHILDREN]},
+                             ch.changes_of(changes, "DELETE").withColumnRenamed("customerID", "CustomerID"))
+    return {op(n): store.write(op(n), df, spec.OPERATIONAL_TABLES[n]) for n, df in kept.items()}
+
+
 def audit_customer_updates(spark: SparkSession, folder: str) -> DataFrame:
-    audit, _ = ch.audit_updates(build_customers(spark, folder), feed(spark, folder))
-    return audit
+    """Apply the feed's updates to Customers and append each old row to the audit log,
+    published together; the rows logged."""
+    store = TableStore(spark, scratch_folder(spark, "updated-customers"))
+    audit, updated = ch.audit_updates(build_customers(spark, folder), feed(spark, folder))
+    store.publish({op("Customers"): store.write(op("Customers"), updated, spec.OPERATIONAL_TABLES["Customers"]),
+                   op("CustomerAudit"): store.append(op("CustomerAudit"), audit)})
+    return store.read_newest_part(op("CustomerAudit"))
 
 
 def audit_customer_deletes(spark: SparkSession, folder: str) -> DataFrame:
-    return ch.audit_deletes(build_customers(spark, folder), feed(spark, folder))
+    """Remove deleted customers from Customers and its child tables and append their old
+    rows to the audit log, published together; the rows logged."""
+    store = _load_customer_tables(spark, folder, "deleted-customers")
+    audit = ch.audit_deletes(store.read(op("Customers")), feed(spark, folder))
+    store.publish(_delete_customers(store, feed(spark, folder))
+                  | {op("CustomerAudit"): store.append(op("CustomerAudit"), audit)})
+    return store.read_newest_part(op("CustomerAudit"))
 
 
 def cascade_delete_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows before, deleted and after for Customers and its three child tables."""
-    tables = operational_tables(spark, folder)
-    children = {name: tables[name] for name in
-                ("Customers", "Accounts", "CustomerServices", "EntertainmentServices")}
-    deleted = (ch.changes_of(feed(spark, folder), "DELETE")
-               .select(F.col("customerID").alias("CustomerID")).distinct()
-               .withColumn("_gone", F.lit(True)))
-    counts = None
-    for name, df in children.items():
-        row = (df.join(deleted, "CustomerID", "left")
-               .agg(F.count(F.lit(1)).alias("rows_before"), F.count_if("_gone").alias("rows_deleted"))
-               .select(F.lit(name).alias("table_name"), "rows_before", "rows_deleted",
-                       (F.col("rows_before") - F.col("rows_deleted")).alias("rows_after")))
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+    """Delete the feed's deleted customers from Customers and its three child tables; rows
+    before, deleted and after per table."""
+    store = _load_customer_tables(spark, folder, "cascade")
+    before = {n: e["row_count"] for n, e in store.manifest().items()}
+    after = _delete_customers(store, feed(spark, folder))
+    store.publish(after)
+    return spark.createDataFrame(
+        [(n.rpartition("/")[2], before[n], before[n] - v.row_count, v.row_count) for n, v in after.items()],
+        "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
 
 
 def upsert_customers_from_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return ch.upsert_customers(build_customers(spark, folder), feed(spark, folder))
+    """Customers after every change in order, with the last change applied to each."""
+    return ch.upsert(build_customers(spark, folder), feed(spark, folder), ch.CUSTOMER_VALUES,
+                     last_change="last_change_id")
 
 
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +97,11 @@ def customer_as_of_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def new_customer_dimension_rows(spark: SparkSession, folder: str,
                                 as_of: date = spec.DEFAULT_LOAD_DATE) -> DataFrame:
     dim = warehouse.dim_customer(build_customers(spark, folder), as_of)
-    return ch.new_dimension_rows(dim, feed(spark, folder), as_of)
+    store = TableStore(spark, scratch_folder(spark, "new-dimension-rows"))
+    store.publish({wh("DimCustomer"): store.write(wh("DimCustomer"), dim, spec.WAREHOUSE_TABLES["DimCustomer"])})
+    added = ch.new_dimension_rows(store.read(wh("DimCustomer")), feed(spark, folder), as_of)
+    store.publish({wh("DimCustomer"): store.append(wh("DimCustomer"), added, spec.WAREHOUSE_TABLES["DimCustomer"])})
+    return store.read_newest_part(wh("DimCustomer"))
 
 
 def guarded_account_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,9 +195,9 @@ SELECT batch_id, count(*) AS rows, count(rule) = 0 AS accepted,
 FROM r GROUP BY batch_id"""
 
 VALIDATE_CHARGES_SQL = f"""WITH {sql_parts.OPERATIONAL}
-SELECT CustomerID, Tenure, MonthlyCharges, TotalCharges,
+SELECT CustomerID,
   CASE WHEN TotalCharges < MonthlyCharges AND Tenure > 0 THEN 'total_below_monthly'
-       ELSE 'negative_monthly' END AS failed_rule
+       ELSE 'negative_monthly' END AS rule
 FROM accounts
 WHERE coalesce(TotalCharges < MonthlyCharges AND Tenure > 0, false)
    OR coalesce(MonthlyCharges < 0, false)"""

@@ -62,7 +62,7 @@ def catalog(store: TableStore) -> DataFrame:
     rows = []
     for name, entry in sorted(store.manifest().items()):
         namespace, _, table = name.rpartition("/")
-        schema = store.spark.read.parquet(entry["path"]).schema
+        schema = store.read(name).schema
         for position, field in enumerate(schema.fields):
             rows.append((namespace, table, position, field.name, field.dataType.simpleString(),
                          int(entry["row_count"])))
@@ -127,10 +127,6 @@ def write_operational(store: TableStore, load: OperationalLoad) -> dict[str, Ver
 
 # Warehouse load
 
-def build_warehouse(operational: dict[str, DataFrame], as_of: date) -> dict[str, DataFrame]:
-    return warehouse.build_star(operational, as_of)
-
-
 def load_warehouse(store: TableStore, as_of: date, operational: dict[str, DataFrame] | None = None,
                    run_date: str = "") -> dict[str, Version]:
     """Build and publish the dimensions, then the fact; seed the calendar only when
@@ -145,7 +141,7 @@ def load_warehouse(store: TableStore, as_of: date, operational: dict[str, DataFr
 
 def write_warehouse(store: TableStore, operational: dict[str, DataFrame],
                     as_of: date) -> dict[str, Version]:
-    star = build_warehouse(operational, as_of)
+    star = warehouse.build_dimensions(operational, as_of)
     versions: dict[str, Version] = {}
     for name in ["DimCustomer", "DimContract", "DimPaymentMethod", "DimServices"]:
         versions[wh(name)] = store.write(wh(name), star[name], spec.WAREHOUSE_TABLES[name])
@@ -162,7 +158,7 @@ def write_warehouse(store: TableStore, operational: dict[str, DataFrame],
                                          dims["DimPaymentMethod"], as_of)
     fact_version = store.write(wh("FactCustomerChurn"), fact,
                                spec.WAREHOUSE_TABLES["FactCustomerChurn"], partition_by="TimeKey")
-    written = store.spark.read.parquet(fact_version.path)
+    written = store.spark.read.schema(fact.schema).parquet(fact_version.path)
     problems = [
         checks.check_foreign_key(written, dims["DimCustomer"], "CustomerKey"),
         checks.check_foreign_key(written, dims["DimServices"], "ServiceKey"),

@@ -57,8 +57,9 @@ def smote_oversample_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_train(prepared: Prepared) -> DataFrame:
-    """The training rows with SMOTE rows added, materialised for reuse."""
-    return reliable_checkpoint(sampling.smote(prepared.train, spec.LABEL, k=5, seed=SEED))
+    """The training rows with SMOTE rows added, materialised for reuse.  Neighbours are
+    searched approximately, at a cost in proportion to the rows."""
+    return reliable_checkpoint(sampling.smote(prepared.train, spec.LABEL, k=5, seed=SEED, exact=False))
 
 
 def _scored_test(prepared: Prepared, kind: str, balanced: bool | DataFrame, name: str):
@@ -83,7 +84,14 @@ MODELS = {
 
 def train_model(spark: SparkSession, folder: str, name: str) -> DataFrame:
     kind, balanced = MODELS[name]
-    return _scored_test(prepare(spark, folder), kind, balanced, name)[1]
+    return as_predictions(_scored_test(prepare(spark, folder), kind, balanced, name)[1])
+
+
+def as_predictions(scored: DataFrame) -> DataFrame:
+    """The scored test rows as a training job returns them; a prediction of 1 takes more
+    than half the probability."""
+    return scored.select("source_order", F.col("label").alias(spec.LABEL), "probability",
+                         (F.col("probability") > 0.5).cast("int").alias("prediction"))
 
 
 def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +120,7 @@ def train_boosted(spark: SparkSession, folder: str) -> DataFrame:
     bundle and the test rows are scored."""
     bundle, _, scored = train_boosted_bundle(spark, folder)
     models.save_bundle(bundle, scratch_folder(spark, "bundle"))
-    return scored
+    return as_predictions(scored)
 
 
 def compare_churn_models(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,10 +125,10 @@ REQUESTS = """requests AS (SELECT DISTINCT ON (request_id) * FROM scoring_reques
 
 # Model input lines.
 TRAINING = f"""training AS (
-  SELECT source_order, customerID, SeniorCitizen, tenure, MonthlyCharges,
-         {parsed_number('TotalCharges')} AS TotalCharges, gender, Partner, Dependents,
+  SELECT source_order, customerID, gender, SeniorCitizen, Partner, Dependents, tenure,
          PhoneService, MultipleLines, InternetService, OnlineSecurity, OnlineBackup,
          DeviceProtection, TechSupport, StreamingTV, StreamingMovies, Contract,
-         PaperlessBilling, PaymentMethod, CAST(coalesce(Churn = 'Yes', false) AS INTEGER) AS Churn_Yes
+         PaperlessBilling, PaymentMethod, MonthlyCharges, {parsed_number('TotalCharges')} AS TotalCharges,
+         CAST(coalesce(Churn = 'Yes', false) AS INTEGER) AS Churn_Yes
   FROM churn_snapshot
   WHERE {parsed_number('TotalCharges')} IS NOT NULL)"""

@@ -67,7 +67,9 @@ class TableStore:
             rows = (self.spark.read.schema(MANIFEST_SCHEMA)
                     .json(f"{self.root}/_manifests/*/"))
             latest = rows.agg(F.max("run_key")).first()[0]
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         if latest is None:
             return {}
@@ -116,7 +118,11 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
+        if not rows and partition_by:
+            # Without a partition there is no file that holds the columns.
+            path += "-empty"
+            df.limit(0).coalesce(1).write.mode("errorifexists").parquet(path)
         return Version(path, rows, partition_by)
 
     def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> Version:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,18 @@ from churnstar.sources.snapshot import read_snapshot
 from churnstar.sources.tables import read_table
 
 
+log = logging.getLogger(__name__)
+
+
+def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The first line of each customer, cleaned; a single reader scans only its columns."""
+    return clean_snapshot(normalise.kept_lines(read_snapshot(spark, folder)))
+
+
 def kept_clean_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The first line of each customer, cleaned.  Materialised once in the shared
-    checkpoint folder because every operational table and dimension reads it."""
-    return reliable_checkpoint(clean_snapshot(normalise.kept_lines(read_snapshot(spark, folder))))
+    """``clean_lines``, materialised once in the shared checkpoint folder for jobs in which
+    every operational table and dimension reads it."""
+    return reliable_checkpoint(clean_lines(spark, folder))
 
 
 def operational_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -26,15 +35,15 @@ def operational_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]
 
 
 def build_contracts(spark: SparkSession, folder: str) -> DataFrame:
-    return normalise.build_contracts(kept_clean_lines(spark, folder))
+    return normalise.build_contracts(clean_lines(spark, folder))
 
 
 def build_payment_methods(spark: SparkSession, folder: str) -> DataFrame:
-    return normalise.build_payment_methods(kept_clean_lines(spark, folder))
+    return normalise.build_payment_methods(clean_lines(spark, folder))
 
 
 def build_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return normalise.build_customers(kept_clean_lines(spark, folder))
+    return reliable_checkpoint(normalise.build_customers(clean_lines(spark, folder)))
 
 
 def build_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,11 +51,11 @@ def build_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_customer_services(spark: SparkSession, folder: str) -> DataFrame:
-    return normalise.build_customer_services(kept_clean_lines(spark, folder))
+    return normalise.build_customer_services(clean_lines(spark, folder))
 
 
 def build_entertainment_services(spark: SparkSession, folder: str) -> DataFrame:
-    return normalise.build_entertainment_services(kept_clean_lines(spark, folder))
+    return normalise.build_entertainment_services(clean_lines(spark, folder))
 
 
 def rejoin_operational_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +68,7 @@ def contract_billing_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, folder: str, as_of: date = spec.DEFAULT_LOAD_DATE) -> DataFrame:
-    return warehouse.dim_customer(operational_tables(spark, folder)["Customers"], as_of)
+    return warehouse.dim_customer(build_customers(spark, folder), as_of)
 
 
 def dim_contract(spark: SparkSession, folder: str, as_of: date = spec.DEFAULT_LOAD_DATE) -> DataFrame:
@@ -78,12 +87,12 @@ def dim_services(spark: SparkSession, folder: str, as_of: date = spec.DEFAULT_LO
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
-    """The calendar; fails when a change in the feed falls on a day it lacks."""
+    """The calendar.  Dates of changes in the feed that it lacks are logged as a warning."""
     calendar = warehouse.dim_time(spark)
     changes = read_table(spark, folder, "customer_changes").select("changed_at")
-    gaps = warehouse.calendar_gaps(calendar, changes, "changed_at").limit(5).collect()
+    gaps = warehouse.calendar_gaps(calendar, changes, "changed_at").orderBy("FullDate").collect()
     if gaps:
-        raise ValueError(f"calendar lacks change dates, e.g. {[r.FullDate for r in gaps]}")
+        log.warning("calendar lacks %d change dates: %s", len(gaps), ", ".join(str(r.FullDate) for r in gaps))
     return calendar
 
 

@@ -4,9 +4,10 @@ Each micro-batch is handled by ``foreachBatch`` as a set of statements (one per
 ``batch_id``): a statement with a row that breaks a charge rule is refused as a
 whole; the accepted changes are applied in change order to Customers and
 Accounts, and every UPDATE or DELETE that finds its customer logs the old row.
-Spark keeps no state here: the tables in the store are the state, and the set
-of batch ids already applied is published with them, so a micro-batch replayed
-after a restart changes nothing (exactly once).
+Spark keeps no state here: the tables in the store are the state, and the ids of
+the changes seen are published with them, so a micro-batch replayed after a
+restart, or a change delivered again, changes nothing (exactly once).  Rows of a
+``batch_id`` that arrive in a later micro-batch are a statement of their own.
 """
 
 from __future__ import annotations
@@ -29,27 +30,34 @@ APPLIED = "operational/AppliedBatches"
 CUSTOMERS = "operational/Customers"
 ACCOUNTS = "operational/Accounts"
 AUDIT = "operational/CustomerAudit"
+SEEN = "operational/SeenChanges"
 
 
 def apply_change_batch(store: TableStore, batch: DataFrame) -> None:
-    """Apply one micro-batch of changes to the store (idempotent per batch_id),
-    statement by statement in ``APPLY_ORDER``."""
-    spark = store.spark
-    applied = store.read(APPLIED) if store.exists(APPLIED) else spark.createDataFrame(
-        [], "batch_id bigint, rows bigint, accepted boolean, failed_rule string, audit_rows bigint")
-    fresh = batch.join(applied.select("batch_id"), "batch_id", "left_anti")
-    verdicts = ch.guard_batches(fresh)
-    if verdicts.isEmpty():
+    """Apply one micro-batch of changes to the store (idempotent per change_id),
+    statement by statement in ``APPLY_ORDER``.
+
+    A statement of deletes alone has no charges to check and is accepted.  An INSERT
+    adds the customer only: it names no contract, billing or churn values, which
+    an account must have.
+    """
+    fresh = ch.normalise_changes(batch)
+    if store.exists(SEEN):
+        fresh = fresh.join(store.read(SEEN), "change_id", "left_anti")
+    fresh = reliable_checkpoint(fresh)
+    if fresh.isEmpty():
         return
-    verdicts = reliable_checkpoint(verdicts)
+    verdicts = reliable_checkpoint(
+        fresh.select("batch_id").distinct().join(ch.guard_batches(fresh), "batch_id", "left").select(
+            "batch_id", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+            F.coalesce("accepted", F.lit(True)).alias("accepted"), "failed_rule"))
     accepted = fresh.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
     customers = store.read(CUSTOMERS)
     accounts = store.read(ACCOUNTS)
     start = next_audit_id(store)
     audit_rows = ch.statement_audit(customers, accepted, start, APPLY_ORDER)
     audit_rows = reliable_checkpoint(audit_rows)
-    per_batch = (audit_rows.join(ch.normalise_changes(accepted).select("change_id", "batch_id"),
-                                 "change_id")
+    per_batch = (audit_rows.join(accepted.select("change_id", "batch_id"), "change_id")
                  .groupBy("batch_id").agg(F.count(F.lit(1)).alias("audit_rows")))
     log = (verdicts.join(per_batch, "batch_id", "left")
            .select("batch_id", "rows", "accepted", "failed_rule",
@@ -59,10 +67,12 @@ def apply_change_batch(store: TableStore, batch: DataFrame) -> None:
         CUSTOMERS: store.write(CUSTOMERS, ch.upsert(customers, accepted, ch.CUSTOMER_VALUES,
                                                     APPLY_ORDER),
                                spec.OPERATIONAL_TABLES["Customers"]),
-        ACCOUNTS: store.write(ACCOUNTS, ch.upsert(accounts, accepted, ACCOUNT_VALUES, APPLY_ORDER),
+        ACCOUNTS: store.write(ACCOUNTS, ch.upsert(accounts, accepted.where("action != 'INSERT'"),
+                                                  ACCOUNT_VALUES, APPLY_ORDER),
                               spec.OPERATIONAL_TABLES["Accounts"]),
         AUDIT: store.append(AUDIT, audit_rows.select(*audit_schema.names), audit_schema),
         APPLIED: store.append(APPLIED, log),
+        SEEN: store.append(SEEN, fresh.select("change_id")),
     }
     store.publish(versions)
 

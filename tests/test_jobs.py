@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from churnstar import spec
 from churnstar.operators import warehouse
 from churnstar.plans import jobs, loading
+from churnstar.plans import warehouse as warehouse_plans
 from churnstar.plans.snapshot import clean_snapshot
 from churnstar.plans.store import TableStore
 from churnstar.sources.snapshot import read_snapshot
@@ -111,3 +112,20 @@ def test_ensure_tables_keeps_existing_rows(spark):
     assert len(tables) == 13
     assert tables[("operational", "Customers")] > 0
     assert all(v == 0 for k, v in tables.items() if k != ("operational", "Customers"))
+
+
+def test_store_keeps_empty_partitioned_and_appended_tables(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    empty = spark.createDataFrame([], "TimeKey int, v string")
+    one = spark.createDataFrame([(1, "a")], "TimeKey int, v string")
+    store.publish({"x/Empty": store.write("x/Empty", empty, partition_by="TimeKey"), "x/Log": store.write("x/Log", one)})
+    store.publish({"x/Log": store.append("x/Log", one)})
+    assert store.read("x/Empty").count() == 0 and set(store.read("x/Empty").columns) == {"TimeKey", "v"}
+    rows = {(r["table_name"], r["column_name"]): r["row_count"] for r in jobs.catalog(store).collect()}
+    assert rows == {("Empty", "TimeKey"): 0, ("Empty", "v"): 0, ("Log", "TimeKey"): 2, ("Log", "v"): 2}
+
+
+def test_calendar_reports_dates_that_it_lacks(spark, tmp_path, caplog):
+    spark.sql("SELECT TIMESTAMP_NTZ'2035-01-02 10:00:00' AS changed_at").write.parquet(str(tmp_path / "customer_changes.parquet"))
+    assert warehouse_plans.dim_time(spark, str(tmp_path)).count() == 4018
+    assert "2035-01-02" in caplog.text

@@ -14,13 +14,43 @@ from churnstar.operators import models
 from churnstar.plans.modeling import prepare
 from churnstar.plans.store import TableStore
 from churnstar.plans.streams import table_stream_path
-from churnstar.plans.warehouse import build_customers, operational_tables
+from churnstar.plans.warehouse import operational_tables
 from churnstar.streaming import changes as change_stream
 from churnstar.streaming import scoring
 from tests.conftest import data_root
 
 
-def test_change_stream_equals_batch_and_survives_restart(spark):
+def replay(customers, parts):
+    """Customers, audit and log after each part's statements, applied one change at a time."""
+    seen, audit, log = set(), [], []
+    for part in parts:
+        statements = {}
+        for r in sorted(part, key=lambda r: (r["batch_id"], r["changed_at"], r["change_id"])):
+            action = (r["action"] or "").strip().upper()
+            if r["change_id"] not in seen and action in ("UPDATE", "DELETE", "INSERT"):
+                seen.add(r["change_id"])
+                statements.setdefault(r["batch_id"], []).append((action, r))
+        for batch, rows in statements.items():
+            checked = [r for action, r in rows if action != "DELETE"]
+            low = any(r["TotalCharges"] is not None and r["MonthlyCharges"] is not None and (r["Tenure"] or 0) > 0
+                      and r["TotalCharges"] < r["MonthlyCharges"] for r in checked)
+            negative = any(r["MonthlyCharges"] is not None and r["MonthlyCharges"] < 0 for r in checked)
+            logged = 0
+            for action, r in [] if low or negative else rows:
+                known, new = r["customerID"] in customers, tuple(r[c] for c in ch.CUSTOMER_VALUES)
+                if known and action != "INSERT":
+                    audit.append((r["change_id"], r["customerID"], *customers[r["customerID"]], action))
+                    logged += 1
+                if action == "DELETE":
+                    customers.pop(r["customerID"], None)
+                elif known == (action == "UPDATE"):
+                    customers[r["customerID"]] = new
+            rule = "total_below_monthly" if low else "negative_monthly" if negative else None
+            log.append((batch, len(checked), rule is None, rule, logged))
+    return customers, audit, log
+
+
+def test_changes_in_several_micro_batches_match_a_replay(spark):
     folder = os.path.join(data_root(), "sf0.001")
     store = TableStore(spark, tempfile.mkdtemp(prefix="stream-store-", dir="/tmp"))
     tables = operational_tables(spark, folder)
@@ -29,27 +59,58 @@ def test_change_stream_equals_batch_and_survives_restart(spark):
         change_stream.ACCOUNTS: store.write(change_stream.ACCOUNTS, tables["Accounts"]),
     })
     feed = spark.read.parquet(os.path.join(folder, "customer_changes.parquet"))
+    start = {r["CustomerID"]: tuple(r)[1:] for r in tables["Customers"].collect()}
+    # Parts cut through batches; the second is delivered twice, as after a restart.
+    rows = feed.orderBy("arrived_at", "change_id").collect()
+    cut = len(rows) // 3
+    parts = [rows[:cut], rows[cut - 5:2 * cut], rows[cut - 5:2 * cut], rows[2 * cut:]]
+    for part in parts:
+        change_stream.apply_change_batch(store, spark.createDataFrame(part, feed.schema))
+    customers, audit, log = replay(start, parts)
+    assert {r["CustomerID"]: tuple(r)[1:] for r in store.read(change_stream.CUSTOMERS).collect()} == customers
+    found = store.read(change_stream.AUDIT).orderBy("AuditID").select(
+        "CustomerID", *ch.CUSTOMER_VALUES, "Action").collect()
+    assert [tuple(r) for r in found] == [a[1:] for a in audit]
+    assert sorted(map(tuple, store.read(change_stream.APPLIED).collect()), key=str) == sorted(log, key=str)
+    assert any(rows == 0 for _, rows, _, _, _ in log)
+    accounts = store.read(change_stream.ACCOUNTS)
+    assert accounts.where("PaperlessBilling IS NULL AND Churn IS NULL").count() == 0
+
+
+def test_change_stream_restarts_without_effect(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="stream-store-", dir="/tmp"))
+    tables = operational_tables(spark, folder)
+    store.publish({
+        change_stream.CUSTOMERS: store.write(change_stream.CUSTOMERS, tables["Customers"]),
+        change_stream.ACCOUNTS: store.write(change_stream.ACCOUNTS, tables["Accounts"]),
+    })
+    schema = spark.read.parquet(os.path.join(folder, "customer_changes.parquet")).schema
     checkpoint = tempfile.mkdtemp(prefix="stream-ckpt-", dir="/tmp")
-    source = table_stream_path(folder, "customer_changes")
-    change_stream.start_change_stream(spark, source, feed.schema, store, checkpoint).awaitTermination()
-    first = store.manifest()
-    change_stream.start_change_stream(spark, source, feed.schema, store, checkpoint).awaitTermination()
-    assert store.manifest() == first
+    manifests = []
+    for _ in range(2):
+        change_stream.start_change_stream(spark, table_stream_path(folder, "customer_changes"), schema, store,
+                                          checkpoint).awaitTermination()
+        manifests.append(store.manifest())
+    assert manifests[0] == manifests[1]
+
 
-    verdicts = ch.guard_batches(feed)
-    log = store.read(change_stream.APPLIED)
-    assert sorted(log.select("batch_id", "rows", "accepted", "failed_rule").collect()) == \
-        sorted(verdicts.collect())
-    accepted = feed.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
-    batch = ch.upsert(build_customers(spark, folder), accepted, ch.CUSTOMER_VALUES,
-                      change_stream.APPLY_ORDER)
-    streamed = store.read(change_stream.CUSTOMERS)
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    audit = store.read(change_stream.AUDIT)
-    expected = ch.statement_audit(build_customers(spark, folder), accepted, 1,
-                                  change_stream.APPLY_ORDER)
-    assert audit.exceptAll(expected.select(*audit.columns)).count() == 0
-    assert expected.select(*audit.columns).exceptAll(audit).count() == 0
+def test_late_requests_are_scored_and_retries_are_not(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    prepared = prepare(spark, folder)
+    bundle = models.Bundle(models.train(prepared.train, "logistic"), prepared.features)
+    requests = spark.read.parquet(os.path.join(folder, "scoring_requests.parquet")).orderBy("request_id")
+    source, sink, checkpoint = (tempfile.mkdtemp(prefix="scored-", dir="/tmp") for _ in range(3))
+    newest = requests.agg(F.max("received_at")).first()[0]
+    # The newest requests arrive first; the oldest follow with retries of all seen before.
+    first = requests.where(F.col("received_at") > F.lit(newest) - F.expr("INTERVAL 20 DAYS"))
+    for part in (first, requests):
+        part.write.mode("append").parquet(source)
+        scoring.start_scoring(spark, source, requests.schema, bundle, f"{sink}/out", checkpoint).awaitTermination()
+    scored = spark.read.parquet(f"{sink}/out")
+    assert scored.columns == scoring.SCORED
+    assert sorted(r[0] for r in scored.select("request_id").collect()) == \
+        sorted(r[0] for r in requests.select("request_id").distinct().collect())
 
 
 def test_scoring_stream_scores_each_request_once_like_batch(spark):
@@ -69,5 +130,5 @@ def test_scoring_stream_scores_each_request_once_like_batch(spark):
         batch.select("request_id", F.col("probability").alias("b")), "request_id")
     assert joined.where(F.abs(F.col("s") - F.col("b")) > 1e-12).count() == 0
     assert joined.count() == streamed.count()
-    assert set(streamed.columns) >= {"failed_rules", "churn", "verdict", "probability_text"}
+    assert streamed.columns == scoring.SCORED
     assert spec.DEFAULT_THRESHOLD == bundle.threshold
