@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,28 +130,34 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, rows)
 
 
-def add_columns(df: DataFrame, value: str | Column, schema: str,
+def _at(rows: pa.StructArray, path: Sequence[str]) -> pa.Array:
+    for name in path:
+        rows = rows.field(name)
+    return rows
+
+
+def add_columns(df: DataFrame, value: str | Sequence[Sequence[str]], schema: str,
                 compute: Callable[[], Callable[[pa.Array], dict[str, pa.Array]]]) -> DataFrame:
     """Rows ``(row, <schema>)``: each row of ``df`` as a struct, and new columns
-    computed from ``value`` in Arrow batches, without a shuffle.
+    computed in Arrow batches, without a shuffle.
 
     Keeping the input row in one struct leaves its columns intact whatever they
     are called.  ``compute`` is called once per task and returns the function
-    that turns a batch of values into the columns named in ``schema``.
+    that turns a batch of values into the columns named in ``schema``.  ``value`` names
+    the column that it takes; a list of paths into nested columns gives a struct of these.
+    Values are taken from the row itself, so long texts reach the task once.
     """
-    packed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"),
-                       (F.col(value) if isinstance(value, str) else value).alias("_value"))
+    packed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
     new = T.StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = compute()
         for batch in _slices(batches):
             if batch.num_rows:
-                made = apply(batch.column(1))
-                yield pa.RecordBatch.from_arrays([batch.column(0), *(made[f.name] for f in new)],
+                rows = batch.column(0)
+                made = apply(rows.field(value) if isinstance(value, str) else pa.StructArray.from_arrays(
+                    [_at(rows, path) for path in value], names=[str(i) for i in range(len(value))]))
+                yield pa.RecordBatch.from_arrays([rows, *(made[f.name] for f in new)],
                                                  names=["row", *new.names])
 
-    out = packed.drop("_value").schema
-    for field in new:
-        out = out.add(field)
-    return packed.mapInArrow(run, out)
+    return packed.mapInArrow(run, T.StructType([*packed.schema.fields, *new.fields]))

@@ -304,14 +304,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
         shared = spark.sparkContext.broadcast(
             Phrases.of([r["item"] for r in mine], [r["text"] for r in mine], window))
 
-        def compute(shared=shared):
-            return lambda texts: search_batch(texts, shared.value)
+        def compute(shared=shared, nested=found is not None):
+            return lambda texts: search_batch(texts.field(text) if nested else texts, shared.value)
 
         schema = "n_words long, n_hit long, spans array<int>, items array<string>"
         if found is None:
             found = arrays.add_columns(docs, text, schema, compute)
         else:
-            found = _merged(arrays.add_columns(reliable_checkpoint(found), F.col(f"row.`{text}`"), schema,
+            found = _merged(arrays.add_columns(reliable_checkpoint(found), "row", schema,
                                                compute), text)
     return found
 
@@ -335,7 +335,7 @@ def _merged(twice: DataFrame, text: str) -> DataFrame:
             return {"spans": pa.array(spans, pa.list_(pa.int32())), "n_hit": pa.array(hits, pa.int64())}
         return apply
 
-    flat = arrays.add_columns(twice, F.struct(F.col(f"row.row.`{text}`"), F.col("row.spans"), F.col("spans")),
+    flat = arrays.add_columns(twice, [("row", "row", text), ("row", "spans"), ("spans",)],
                               "spans array<int>, n_hit long", merge)
     old = F.col("row.row.items")
     return flat.select(F.col("row.row.row").alias("row"), F.col("row.n_words").alias("n_words"),
@@ -371,6 +371,6 @@ def cut_passages(found: DataFrame, text: str = "text") -> DataFrame:
             return {"clean": pa.array(out, pa.string())}
         return apply
 
-    cut = arrays.add_columns(found, F.struct(F.col(f"row.`{text}`"), F.col("spans")), "clean string",
+    cut = arrays.add_columns(found, [("row", text), ("spans",)], "clean string",
                              compute)
     return cut.select("row.*", "clean")

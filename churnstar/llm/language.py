@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnstar.llm import arrays
@@ -191,7 +191,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
     return models
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels, text: str | Column = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
     """``row`` (the document's columns), ``lang_pred``, ``score``, ``cost``, ``letters``, ``accepted``.
 
     ``cost`` is the lowest cross-entropy, in bits per letter; the end of a word counts as

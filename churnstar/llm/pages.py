@@ -178,5 +178,5 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html",
                 pairs.field(0).to_pylist(), pairs.field(1).to_pylist(), strict=True)], pa.string())}
         return apply
 
-    read = arrays.add_columns(joined, F.struct(F.col(f"_row.`{source}`"), F.col("_path")), "main_text string", compute)
+    read = arrays.add_columns(joined, [("_row", source), ("_path",)], "main_text string", compute)
     return read.select(F.col("row._row").alias("row"), "main_text")

@@ -282,7 +282,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     shared = ask(held.select("_key", own_text), _send_symbols(window, parts), False)
     repeated = ask(answered(shared).select("_key", "_row", "_found"), _send_windows(window, parts, text), True)
-    cut = arrays.add_columns(answered(repeated).select("_row", "_found"), F.struct(own_text, "_found"),
+    cut = arrays.add_columns(answered(repeated).select("_row", "_found"), [("_row", text), ("_found",)],
                              "n_words long, n_removed long, kept string",
                              lambda: _cut(window))
     return cut.select(F.col("row._row").alias("row"), "n_words", "n_removed", "kept")

@@ -272,6 +272,6 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text", row_i
             return {"clean": pa.array(clean, pa.string()), "n_replaced": pa.array(counts, pa.int64())}
         return apply
 
-    replaced = arrays.add_columns(held, F.struct(F.col(f"_row.`{text}`"), F.col("_own")),
+    replaced = arrays.add_columns(held, [("_row", text), ("_own",)],
                                   "clean string, n_replaced long", compute)
     return replaced.select(F.col("row._row").alias("row"), "clean", "n_replaced")
