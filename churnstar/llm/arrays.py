@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PART_BYTES = 1 << 20
-SLICE_BYTES = 6 << 20
+BATCH_BYTES = 4 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BYTE_VALUES = np.random.default_rng(20240701).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = np.ones(1, np.uint64)
@@ -122,12 +122,17 @@ def lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches of long rows to about ``SLICE_BYTES``, which bounds what a task holds."""
-    for batch in batches:
-        rows = max(1, int(batch.num_rows * min(1.0, SLICE_BYTES / max(batch.nbytes, 1))))
-        for first in range(0, batch.num_rows, rows):
-            yield batch.slice(first, rows)
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: str | T.StructType) -> DataFrame:
+    """``df.mapInArrow`` for long texts: batches of about ``BATCH_BYTES`` bound what a task holds.
+
+    Spark's default, meant for short rows, lets a batch grow sixteen times as large.  A
+    session that sets a limit of its own keeps it; else the session has this one from now on.
+    """
+    conf, limit = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if limit not in conf.getAll:
+        conf.set(limit, BATCH_BYTES)
+    return df.mapInArrow(run, schema)
 
 
 def _at(rows: pa.StructArray, path: Sequence[str]) -> pa.Array:
@@ -152,7 +157,7 @@ def add_columns(df: DataFrame, value: str | Sequence[Sequence[str]], schema: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = compute()
-        for batch in _slices(batches):
+        for batch in batches:
             if batch.num_rows:
                 rows = batch.column(0)
                 made = apply(rows.field(value) if isinstance(value, str) else pa.StructArray.from_arrays(
@@ -160,4 +165,4 @@ def add_columns(df: DataFrame, value: str | Sequence[Sequence[str]], schema: str
                 yield pa.RecordBatch.from_arrays([rows, *(made[f.name] for f in new)],
                                                  names=["row", *new.names])
 
-    return packed.mapInArrow(run, T.StructType([*packed.schema.fields, *new.fields]))
+    return map_batches(packed, run, T.StructType([*packed.schema.fields, *new.fields]))

@@ -175,7 +175,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows / n))])
     sample = pairs.withColumn("place", F.rand(17) / share[F.col("language")]).where("place < 1")
     fitted = sample.where("place < 0.8").select("language", "text")
-    grams = fitted.mapInArrow(_count_grams, "language string, gram string, n long")
+    grams = arrays.map_batches(fitted, _count_grams, "language string, gram string, n long")
     models = LanguageModels.fit({(r["language"], r["gram"]): r["n"]
                                  for r in grams.groupBy("language", "gram").agg(F.sum("n").alias("n")).collect()})
     judged = identify_languages(sample.where("place >= 0.8").select("language", "text"), models).where(

@@ -163,8 +163,8 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html",
     """
     hosted = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("_row"),
                           host_of(url).alias("_host"))
-    votes = pages.select(host_of(url).alias("_host"), F.col(source)).mapInArrow(
-        _vote, "_host string, path string, votes double")
+    votes = arrays.map_batches(
+        pages.select(host_of(url).alias("_host"), F.col(source)), _vote, "_host string, path string, votes double")
     totals = votes.groupBy("_host", "path").agg(F.round(F.sum("votes"), 6).alias("votes"))
     winners = reliable_checkpoint(totals.groupBy("_host").agg(F.max_by("path", F.struct(
         "votes", F.length(F.regexp_replace("path", "[^>]", "")), "path")).alias("_path")))

@@ -32,6 +32,7 @@ from churnstar.llm import arrays
 
 WINDOW = 13
 ROUNDS = 4
+RUN_ENTRIES = 4_000_000
 _FAR = 1 << 40
 _PACKED = "bucket int, settled boolean, docs array<long>, names array<long>, starts array<int>"
 
@@ -127,18 +128,31 @@ def _present(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa
             yield batch.column(0).to_numpy(), batch
 
 
+def _runs(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Join entries to runs of about ``RUN_ENTRIES``, whatever the size of the batches: the
+    longer a run, the more of its repeats are settled before the shuffle."""
+    held, size = [], 0
+    for entries in found:
+        held.append(entries)
+        size += len(entries[0])
+        if size >= RUN_ENTRIES:
+            yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+            held, size = [], 0
+    if size:
+        yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+
+
 def _send_symbols(window: int, buckets: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for ids, batch in _present(batches):
-            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for first, words, bounds in _words(batch.column(1)):
                 names, low, _ = _symbols(words, bounds, window)
-                found.append((names, first + np.searchsorted(bounds, low, "right") - 1))
-            names, rows = (np.concatenate(x) for x in zip(*found, strict=True))
-            if not len(names):
-                continue
-            order, least, most = _groups(names, ids[rows])
-            names, docs = names[order], ids[rows][order]
+                yield names, ids[first + np.searchsorted(bounds, low, "right") - 1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names, docs in _runs(find(batches)):
+            order, least, most = _groups(names, docs)
+            names, docs = names[order], docs[order]
             new = np.append(True, (names[1:] != names[:-1]) | (docs[1:] != docs[:-1]))
             sent = new & (docs == least)
             yield _pack(names[sent], docs[sent], None, False, buckets)
@@ -149,11 +163,10 @@ def _send_symbols(window: int, buckets: int) -> Callable:
 
 
 def _send_windows(window: int, buckets: int, text: str) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for ids, batch in _present(batches):
             shared = np.unique(batch.column(2).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
                                .view(np.uint64))
-            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
             for first, words, bounds in _words(batch.column(1).field(text)):
                 names, low, high = _symbols(words, bounds, window)
                 starts = arrays.ranges(bounds[:-1], np.maximum(np.diff(bounds) - window + 1, 0))
@@ -163,13 +176,12 @@ def _send_windows(window: int, buckets: int, text: str) -> Callable:
                 starts = starts[_holds(low[known], high[known], starts, window, n)
                                 | ~_holds(low, high, starts, window, n)]
                 doc = np.searchsorted(bounds, starts, "right") - 1
-                found.append((arrays.name_spans(words, starts, starts + window), first + doc,
-                              starts - bounds[doc]))
-            names, rows, starts = (np.concatenate(x) for x in zip(*found, strict=True))
-            if not len(names):
-                continue
-            order, least, _ = _groups(names, ids[rows])
-            names, docs, starts = names[order], ids[rows][order], starts[order]
+                yield arrays.name_spans(words, starts, starts + window), ids[first + doc], starts - bounds[doc]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names, docs, starts in _runs(find(batches)):
+            order, least, _ = _groups(names, docs)
+            names, docs, starts = names[order], docs[order], starts[order]
             sent = docs == least
             yield _pack(names[sent], docs[sent], starts[sent], False, buckets)
             if not sent.all():
@@ -269,7 +281,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     own_text = F.col(f"_row.`{text}`")
 
     def ask(rows: DataFrame, send: Callable, windows: bool) -> DataFrame:
-        return (rows.mapInArrow(send, _PACKED).repartitionById(parts, "bucket")
+        return (arrays.map_batches(rows, send, _PACKED).repartitionById(parts, "bucket")
                 .mapInArrow(lambda batches: _answer(batches, windows, parts),
                             "bucket int, docs array<long>, found array<long>")
                 .repartitionById(parts, "bucket").mapInArrow(_gather, "_doc long, _found array<long>"))

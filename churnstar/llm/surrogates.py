@@ -244,7 +244,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text", row_i
     its own by a join on ``row_id``.
     """
     entities = reliable_checkpoint(
-        docs.select(text).mapInArrow(_find_distinct, "kind string, value string").distinct())
+        arrays.map_batches(docs.select(text), _find_distinct, "kind string, value string").distinct())
     retried = settle_collisions(entities, key)
     few = retried.limit(most_broadcast + 1).collect()
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -252,8 +252,9 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text", row_i
     own = F.lit(None).cast("array<struct<kind:string,value:string,attempt:int>>")
     source, original = docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     if len(few) > most_broadcast:
-        named = docs.select(F.col(row_id).alias("_id"), F.col(text).alias("_text")).mapInArrow(
-            _find_by_row, f"_id {docs.schema[row_id].dataType.simpleString()}, kind string, value string")
+        named = arrays.map_batches(
+            docs.select(F.col(row_id).alias("_id"), F.col(text).alias("_text")), _find_by_row,
+            f"_id {docs.schema[row_id].dataType.simpleString()}, kind string, value string")
         lists = named.join(retried, ["kind", "value"]).groupBy("_id").agg(
             F.collect_set(F.struct("kind", "value", "attempt")).alias("_own"))
         source = docs.select(original.alias("_row"), F.col(row_id).alias("_key")).join(
