@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnstar import spec
-from churnstar.plans import sql_parts
+from churnstar.plans import jobs, sql_parts
 from churnstar.operators import changes as ch
 from churnstar.operators import analytics, warehouse
 from churnstar.operators.checks import charge_violations
@@ -78,6 +78,33 @@ def cascade_delete_customers(spark: SparkSession, folder: str) -> DataFrame:
         "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
 
 
+def reload_with_audit_log(spark: SparkSession, folder: str,
+                          as_of: datetime = datetime(2024, 7, 1)) -> DataFrame:
+    """Apply the change feed to the loaded customers, then reload the extract; the whole
+    audit log.
+
+    Each update or deletion logs the customer as it was before.  The reload removes every
+    customer still present and logs it as deleted at ``as_of``, without a change id, even
+    though the extract brings it back.  Tables and log are published together, and the log
+    is only appended to.
+    """
+    store, log = TableStore(spark, scratch_folder(spark, "reload")), op("CustomerAudit")
+    raw, changes = read_snapshot(spark, folder), feed(spark, folder)
+    jobs.load_operational(store, raw)
+    customers = store.read(op("Customers"))
+    logged = store.append(log, ch.statement_audit(customers, changes))
+    deleted = spark.read.parquet(logged.path).where("Action = 'DELETE'")
+    tables = {"Customers": ch.upsert_customers(customers, changes)} | ch.cascade_delete(
+        {n: store.read(op(n)) for n in CHILDREN}, deleted)
+    store.publish({log: logged} | {op(n): store.write(op(n), df, spec.OPERATIONAL_TABLES[n])
+                                   for n, df in tables.items()})
+    removed = ch.audit_all_rows(store.read(op("Customers")), as_of, jobs.next_audit_id(store)).withColumn(
+        "change_id", F.lit(None).cast("long"))
+    store.publish(jobs.write_operational(store, jobs.normalise_with_quarantine(raw))
+                  | {log: store.append(log, removed.select(*ch.AUDIT_COLUMNS))})
+    return store.read(log)
+
+
 def upsert_customers_from_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Customers after every change in order, with the last change applied to each."""
     return ch.upsert(build_customers(spark, folder), feed(spark, folder), ch.CUSTOMER_VALUES,

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from churnstar.operators import changes as ch
 from churnstar.plans import changes as plans
+from churnstar.plans import jobs
 from churnstar.plans.warehouse import build_customers
+from churnstar.sources.snapshot import read_snapshot
 from tests.conftest import data_root
 
 VALUES = ["Gender", "IsSeniorCitizen", "HasPartner", "HasDependents"]
@@ -85,6 +87,18 @@ def test_history_matches_sequential_replay(inputs):
     assert got == want
 
 
+def test_reload_logs_changes_and_then_every_customer(spark, inputs):
+    folder, _, feed, _ = inputs
+    loaded = jobs.normalise_with_quarantine(read_snapshot(spark, folder)).tables["Customers"]
+    changes = feed.toPandas().astype(object)
+    table, _, audit = replay(loaded.toPandas(), changes.where(changes.notna(), None))
+    want = audit + [(None, "DELETE", table[k]) for k in sorted(table, key=str.encode)]
+    got = plans.reload_with_audit_log(spark, folder).orderBy("AuditID").collect()
+    assert [r.AuditID for r in got] == list(range(1, len(want) + 1))
+    assert [(r.change_id, r.Action, tuple(_norm(getattr(r, v)) for v in VALUES)) for r in got] == \
+        [(c, a, tuple(_norm(x) for x in v)) for c, a, v in want]
+
+
 def _only(feed, action):
     return feed.where(F.upper(F.trim(F.col("action"))) == action)
 
