@@ -8,7 +8,7 @@ previously published tables current.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -189,13 +189,7 @@ def clear_operational(store: TableStore, as_of: datetime, start: int | None = No
     """Empty the six operational tables, children first, as a full reload does,
     and append a DELETE audit row for every removed customer.  Returns the
     audit rows added."""
-    customers = store.read(op("Customers"))
-    if start is None:
-        start = next_audit_id(store)
-    added = ch.audit_all_rows(customers, as_of, start)
-    audit_schema = spec.OPERATIONAL_TABLES["CustomerAudit"]
-    versions = {op("CustomerAudit"): store.append(op("CustomerAudit"),
-                                                  added.select(*audit_schema.names), audit_schema)}
+    versions = log_removed_customers(store, as_of, start)
     added = store.spark.read.parquet(versions[op("CustomerAudit")].path.split(PATH_SEPARATOR)[-1])
     for name in ["EntertainmentServices", "CustomerServices", "Accounts", "PaymentMethods",
                  "Contracts", "Customers"]:
@@ -205,6 +199,13 @@ def clear_operational(store: TableStore, as_of: datetime, start: int | None = No
     return added
 
 
+def log_removed_customers(store: TableStore, as_of: datetime, start: int | None = None) -> dict[str, Version]:
+    """The audit log with a DELETE row appended for every current customer; not yet published."""
+    added = ch.audit_all_rows(store.read(op("Customers")), as_of, next_audit_id(store) if start is None else start)
+    schema = spec.OPERATIONAL_TABLES["CustomerAudit"]
+    return {op("CustomerAudit"): store.append(op("CustomerAudit"), added.select(*schema.names), schema)}
+
+
 def next_audit_id(store: TableStore) -> int:
     """One past the largest AuditID.  Ids grow with every append, so only the
     newest appended folder is read, not the whole log."""
@@ -225,7 +226,7 @@ def daily_refresh(store: TableStore, raw: DataFrame, as_of: date) -> DataFrame:
     A run for a date that is already published does nothing, so reruns and
     restarts after a stop end with the same tables; a stopped run published
     nothing, so readers never see two runs mixed.  A later date replaces
-    everything but the calendar."""
+    everything but the calendar, and logs each customer that it replaces as deleted."""
     run_date = as_of.isoformat()
     names = ["Staging", *[op(n) for n in OPERATIONAL], op("Quarantine"),
              *[wh(n) for n in WAREHOUSE]]
@@ -238,5 +239,6 @@ def daily_refresh(store: TableStore, raw: DataFrame, as_of: date) -> DataFrame:
     versions.update(write_operational(store, load))
     operational = {n: store.spark.read.parquet(versions[op(n)].path) for n in OPERATIONAL}
     versions.update(write_warehouse(store, operational, as_of))
+    versions.update(log_removed_customers(store, datetime.combine(as_of, time.min)))
     store.publish(versions, run_date)
     return store.row_counts(names)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +72,10 @@ def test_daily_refresh_reruns_give_the_same_tables(spark, store, raw):
     assert later[jobs.wh("DimCustomer")]["path"] != paths[jobs.wh("DimCustomer")]["path"]
     fact = store.read(jobs.wh("FactCustomerChurn"))
     assert fact.select("TimeKey").distinct().collect()[0][0] == 20240702
+    # The second load replaced every customer of the first one and logged it.
+    log = store.read(jobs.op("CustomerAudit")).orderBy("AuditID").collect()
+    assert [r.AuditID for r in log] == list(range(1, first[jobs.op("Customers")] + 1))
+    assert {(r.Action, r.ChangedAt) for r in log} == {("DELETE", datetime(2024, 7, 2))}
 
 
 def test_operational_load_quarantines_each_rejected_line_once(spark, store, raw):
