@@ -3,12 +3,13 @@
 In each pass vectors are ordered by the signs of random projections, read as one
 long key, so similar vectors tend to stand close together.  Each vector is
 compared with a bounded window of neighbours, and verified pairs are united over
-all passes.  Which members of a united group are linked directly is then
+all passes.  The more rows a label has, the more passes are made.  Which members of a united group are linked directly is then
 counted exactly, in blocks, without writing any pair down.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,8 @@ from churnstar.operators.keys import dense_keys
 from churnstar.session import reliable_checkpoint
 
 COSINE = 0.93
-PASSES = 10
+LEAST_PASSES = 10
+MISSED = 0.005  # share of the pairs just at the least cosine that all passes may miss
 NEIGHBOURS = 32
 CHUNK = 4096   # sorted rows compared in one go
 BLOCK = 1024   # members of a group compared with as many others in one go
@@ -35,6 +37,19 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def passes_for(rows: int, cosine: float = COSINE, window: int = NEIGHBOURS) -> int:
+    """How many passes leave out at most ``MISSED`` of the pairs at ``cosine`` among ``rows`` vectors.
+
+    Two vectors are compared in a pass if their first log2(rows / window) signs agree, as no more
+    than ``window`` rows share these.  One sign agrees with chance 1 - angle / pi, so a pass finds
+    a pair with chance p = (1 - angle / pi) ** log2(rows / window), and n passes miss (1 - p) ** n.
+    This takes vectors that point in all directions; where they crowd, more rows share their signs.
+    """
+    signs = math.log2(max(rows / window, 1))
+    found = (1 - math.acos(min(max(cosine, -1.0), 1.0)) / math.pi) ** signs
+    return LEAST_PASSES if found == 1 else max(LEAST_PASSES, math.ceil(math.log(MISSED) / math.log1p(-found)))
+
+
 def _project(passes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,14 +131,14 @@ def _count_links(least: float):
 
 
 def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-                 cosine: float = COSINE, passes: int = PASSES, window: int = NEIGHBOURS) -> DataFrame:
+                 cosine: float = COSINE, passes: int | None = None, window: int = NEIGHBOURS) -> DataFrame:
     """(key, n_links, component_id, kept) for every row.
 
     Vectors of one label and length are linked at ``cosine`` or more.  ``component_id`` is
     the smallest key reachable over links found, and ``kept`` marks that row.  A vector that is
     null, empty, zero or has null or non-finite components, or has no label, is linked
-    with nothing.  More ``passes`` or a wider ``window`` find more of the rarely missed links
-    between groups; no pair below ``cosine`` is ever linked.
+    with nothing.  By default the largest label's rows set the number of ``passes``, see ``passes_for``.
+    More of them or a wider ``window`` find more of the rarely missed links between groups; no pair below ``cosine`` is ever linked.
     """
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     values = F.col(vector)
@@ -132,6 +147,9 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
         & F.exists(values, lambda x: x != 0)
     ).select(F.col(key).cast("long").alias("id"), F.xxhash64(F.col(label)).alias("label"), values.alias("vector"))
+    if passes is None:
+        largest = usable.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+        passes = passes_for(largest, cosine, window)
     kind = usable.schema["vector"].dataType.simpleString()
     projected = usable.mapInArrow(
         _project(passes), f"pass int, size int, key long, id long, label long, vector {kind}")

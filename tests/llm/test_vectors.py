@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from churnstar.llm import vectors
 
@@ -43,3 +45,19 @@ def test_links_match_all_pairs(spark, monkeypatch):
     got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in vectors.link_vectors(df).collect()}
     assert got == expected(rows)
     assert vectors.link_vectors(df.limit(0)).count() == 0
+
+
+def test_few_pairs_are_missed_in_a_large_label(spark, tmp_path):
+    rng, n, planted, cosine = np.random.default_rng(5), 200_000, 5000, 0.932
+    unit = rng.standard_normal((n, 32))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    first, second = unit[:planted], unit[-planted:]
+    second -= (first * second).sum(1, keepdims=True) * first
+    second /= np.linalg.norm(second, axis=1, keepdims=True)
+    second[:] = cosine * first + np.sqrt(1 - cosine**2) * second
+    table = pa.table({"vec_id": np.arange(n), "label": np.zeros(n, np.int32),
+                      "embedding": pa.FixedSizeListArray.from_arrays(unit.astype(np.float32).ravel(), 32).cast(pa.list_(pa.float32()))})
+    pq.write_table(table, tmp_path / "vectors.parquet", row_group_size=n // 8)
+    found = vectors.link_vectors(spark.read.parquet(str(tmp_path / "vectors.parquet"))).where("n_links > 0 AND NOT kept")
+    pairs = {(r["component_id"], r["vec_id"]) for r in found.collect()}
+    assert len(pairs & {(i, n - planted + i) for i in range(planted)}) >= 0.99 * planted
