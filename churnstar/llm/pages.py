@@ -34,11 +34,15 @@ CONTAINERS = set("html body main article section div table tbody tr td ul ol dl
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strike strong sub "
              "sup time tt u var wbr".split())
 ASIDE_TAGS = set("nav aside header footer form dialog".split())
-#: Words in a class, id or role that mark a container as no part of the article.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|"
+#: These hold the article, whatever their classes say about the page's layout.
+ARTICLE_TAGS = set("html body main article".split())
+#: Whole names in a class, id or role that mark a container as no part of the article.  Words of place
+#: or kind may surround them (site-footer, comments-area); has-sidebar and no-sidebar say nothing of the kind.
+ASIDE_NAME = re.compile(
+    r"(?:(?:site|page|main|top|bottom|post|entry|social|primary|secondary)[_-])?(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|"
-    r"social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-]|\d)", re.I)
+    r"social|sponsored|subscribe|toolbar|widget)"
+    r"(?:[_-](?:area|bar|block|box|buttons|form|items|links|list|menu|posts|section|slot|title))?(?:[_-]?\d+)?", re.I)
 SHORT = 25  # a block of fewer characters outside paragraphs speaks against its container
 
 
@@ -96,7 +100,8 @@ class Page:
                 label = re.sub(r"\d+", "", names[0].split()[0]) if names and names[0].split() else ""
                 page.paths.append(f"{page.paths[here]}>{tag}{'.' + label if label else ''}")
                 page.parents.append(here)
-                page.aside.append(page.aside[here] or tag in ASIDE_TAGS or any(map(ASIDE_WORDS.search, names)))
+                page.aside.append(page.aside[here] or tag in ASIDE_TAGS or tag not in ARTICLE_TAGS and any(
+                    ASIDE_NAME.fullmatch(name) for value in names for name in value.split()))
                 page.values.append(0.0)
                 open_tags.append((tag, len(page.paths) - 1))
                 paragraph = in_link = False

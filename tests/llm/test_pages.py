@@ -40,6 +40,20 @@ def test_article_text(spark, most_broadcast):
     assert pages.extract_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("layout", ["has-sidebar", "no-sidebar", "comments-open", "widget-ready", "page-with-menu"])
+def test_layout_classes_keep_the_article(layout):
+    for source in (f"<body class='single-post {layout}'><div><p>{PROSE}</p></div></body>",
+                   f"<body class='sidebar'><main id=menu><article class='post {layout}'><p>{PROSE}</p></article></main></body>",
+                   f"<body><div class='content {layout}'><p>{PROSE}</p></div></body>"):
+        assert pages.Page.read(source).text(None) == PROSE
+
+
+@pytest.mark.parametrize("name", ["sidebar", "left Sidebar", "widget-3", "ad2", "site-footer", "related-posts", "comments-area"])
+def test_named_parts_are_left_out(name):
+    source = f"<body><article><p>{PROSE}</p><div class='{name}'><p>Not part of the article.</p></div></article></body>"
+    assert pages.Page.read(source).text(None) == PROSE
+
+
 def test_every_page_of_the_table(spark, folder):
     df = spark.read.parquet(f"{folder}/pages.parquet")
     for r in pages.extract_text(df).collect():
