@@ -23,6 +23,7 @@ from churnstar.llm import arrays
 from churnstar.session import reliable_checkpoint
 
 MOST_BROADCAST = 50_000
+TRIES = 2  # attempts before surrogates get longer
 
 #: Given names for stand-ins, by gender and script.
 NAMES = {
@@ -122,8 +123,11 @@ def passes_luhn(digits: str) -> bool:
 
 
 def make_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """A stand-in for a normal form, itself in normal form."""
-    draw = Digits(key, kind, value, attempt)
+    """A stand-in for a normal form, itself in normal form.
+
+    After every ``TRIES`` attempts it is drawn from a larger space, so that there are always enough.
+    """
+    draw, longer = Digits(key, kind, value, attempt), attempt // TRIES
     if kind.startswith("name-"):
         gender = kind[-1]
         script = "cyrillic" if re.search("[а-яё]", value) else "latin"
@@ -133,17 +137,19 @@ def make_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         def pick(options: list[str]) -> str:
             return options[draw.below(len(options))]
 
-        family = "".join(pick(stems) for _ in range(3)) + pick(endings)
+        family = "".join(pick(stems) for _ in range(3 + longer)) + pick(endings)
         return (pick(NAMES[gender, script]) + " " if " " in value else "").casefold() + family
     if kind == "email":
         local = "".join(chr(97 + draw.below(26)) if c.isalpha() else str(draw.below(10)) if c.isdigit() else c
                         for c in value.split("@")[0])
         return f"{local}.{draw.below(36**6):06d}@example.org"
     if kind == "address":
+        if longer:  # version 6 addresses set aside for documentation
+            return str(ipaddress.ip_address(int(ipaddress.ip_address("2001:db8::")) + draw.below(2**96)))
         # Version 4 addresses of the block set aside for benchmarks stay unroutable.
         return str(ipaddress.ip_address(int(ipaddress.ip_address("240.0.0.0")) + draw.below(2**28 - 1)))
     drawn = "".join(str(draw.below(10)) if "0" <= c <= "9" else chr(65 + draw.below(26)) if "A" <= c <= "Z"
-                    else chr(97 + draw.below(26)) if "a" <= c <= "z" else c for c in value)
+                    else chr(97 + draw.below(26)) if "a" <= c <= "z" else c for c in value + "0" * longer)
     if kind == "card" and passes_luhn(value):
         drawn = next(d for d in (drawn[:-1] + str(i) for i in range(10)) if passes_luhn(d))
     if kind == "phone":  # the country code or first digit stays, so the number keeps its region
@@ -157,7 +163,7 @@ def in_format_of(shown: str, kind: str, surrogate: str) -> str:
     """Write a surrogate the way the text wrote the value: separators, or letter case."""
     if kind in ("phone", "card", "social", "iban"):
         rest = iter(surrogate)
-        return "".join(next(rest) if c.isalnum() else c for c in shown)
+        return "".join([next(rest) if c.isalnum() else c for c in shown] + list(rest))
     if kind == "secret":
         return surrogate
     if shown.isupper():
