@@ -61,21 +61,37 @@ PATTERNS = [re.compile(p, re.X) for p in (
         (?P<name>[^\W\d_a-zß-ÿа-я][^\W\d_]+(?:[ ][^\W\d_a-zß-ÿа-я][^\W\d_]+)?)""",
 )]
 EMAIL = re.compile(r"(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)")
+#: A word that may repeat a part of a name.
+CAPITALISED = re.compile(r"(?<![^\W\d_])[^\W\d_a-zß-ÿа-я][^\W\d_]+")
 SECRET_NAME = re.compile(r"(?:token|key|secret|password|passwd|pwd)[\"']?\s{0,3}$", re.I)
 
 
+def _digits(value: str) -> str:
+    return "".join(c for c in value if "0" <= c <= "9")
+
+
+def has_country_code(phone: str) -> bool:
+    """Whether a number starts with +1, which its other mentions may leave out."""
+    return phone.startswith("+1") and len(_digits(phone)) == 11
+
+
 def normal_form(kind: str, value: str) -> str:
     """What mentions of one entity have in common: digits alone, or letters without case."""
+    if kind == "phone" and has_country_code(value):
+        return _digits(value)[1:]
     if kind in ("phone", "card", "social"):
-        return "".join(c for c in value if "0" <= c <= "9")
+        return _digits(value)
     if kind == "iban":
         return value.replace(" ", "")
     return value if kind == "secret" else value.casefold()
 
 
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, entity) in text order: entities are named by kind, with the gender
-    that a title states, and by normal form."""
+    """(start, end, kind, entity) in text order: entities are named by kind and by normal form.
+
+    A name after a title counts as a given and a family name, or as a family name alone.
+    Wherever the text repeats one of them with a capital, it is found again.
+    """
     found = []
     # Two characters more let a number's pattern see what follows it.
     searches = [NUMBER.finditer(text, m.start(), m.end() + 2) for m in NUMBERS.finditer(text)]
@@ -99,7 +115,35 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     for entity in found:
         if not kept or entity[0] >= kept[-1][1]:
             kept.append(entity)
-    return kept
+    return _split_names(text, kept) if any(e[2].startswith("name") for e in kept) else kept
+
+
+def _split_names(text: str, found: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+    """``found`` with names in parts, and with further mentions of these parts."""
+    full: dict[int, str] = {}     # the kind of each part of a full name, by its place
+    family: dict[str, str] = {}
+    given: dict[str, str] = {}
+    alone: dict[str, str] = {}
+    for start, end, kind, _ in found:
+        if kind.startswith("name"):
+            *first, last = text[start:end].split(" ")
+            # Only Cyrillic family names depend on the gender.
+            own = kind if re.search("[а-яё]", last.casefold()) else "name"
+            (family if first else alone).setdefault(last.casefold(), own)
+            if first:
+                given.setdefault(first[0].casefold(), f"name-given-{kind[-1]}")
+                full |= {start: f"name-given-{kind[-1]}", end - len(last): own}
+    kinds = alone | given | family
+    out, at = [], 0
+    for entity in [*(e for e in found if not e[2].startswith("name")), None]:
+        for match in CAPITALISED.finditer(text, at, entity[0] if entity else len(text)):
+            word = match[0].casefold()
+            if word in kinds:
+                out.append((*match.span(), full.get(match.start(), kinds[word]), word))
+        if entity:
+            out.append(entity)
+            at = entity[1]
+    return out
 
 
 class Digits:
@@ -128,7 +172,7 @@ def make_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     After every ``TRIES`` attempts it is drawn from a larger space, so that there are always enough.
     """
     draw, longer = Digits(key, kind, value, attempt), attempt // TRIES
-    if kind.startswith("name-"):
+    if kind.startswith("name"):
         gender = kind[-1]
         script = "cyrillic" if re.search("[а-яё]", value) else "latin"
         stems, endings = STEMS[script], ENDINGS[script]
@@ -137,8 +181,9 @@ def make_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         def pick(options: list[str]) -> str:
             return options[draw.below(len(options))]
 
-        family = "".join(pick(stems) for _ in range(3 + longer)) + pick(endings)
-        return (pick(NAMES[gender, script]) + " " if " " in value else "").casefold() + family
+        if "given" in kind:  # there are few names, so each attempt adds a stem
+            return pick(NAMES[gender, script]).casefold() + "".join(pick(stems) for _ in range(attempt))
+        return "".join(pick(stems) for _ in range(3 + longer)) + pick(endings)
     if kind == "email":
         local = "".join(chr(97 + draw.below(26)) if c.isalpha() else str(draw.below(10)) if c.isdigit() else c
                         for c in value.split("@")[0])
@@ -162,13 +207,13 @@ def make_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 def in_format_of(shown: str, kind: str, surrogate: str) -> str:
     """Write a surrogate the way the text wrote the value: separators, or letter case."""
     if kind in ("phone", "card", "social", "iban"):
-        rest = iter(surrogate)
+        rest = iter("1" + surrogate if kind == "phone" and has_country_code(shown) else surrogate)
         return "".join([next(rest) if c.isalnum() else c for c in shown] + list(rest))
     if kind == "secret":
         return surrogate
     if shown.isupper():
         return surrogate.upper()
-    return surrogate.title() if kind.startswith("name-") else surrogate
+    return surrogate.title() if kind.startswith("name") else surrogate
 
 
 def _find_distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,15 +271,16 @@ def settle_collisions(entities: DataFrame, key: bytes) -> DataFrame:
 
 
 def replace_entities(text: str | None, key: bytes, attempts: dict[tuple[str, str], int]) -> tuple[str | None, int]:
-    """The text with surrogates for its entities, and how many were replaced."""
+    """The text with surrogates for its entities, and how many were replaced; a full name counts once."""
     if not text:
         return text, 0
-    out, at, found = [], 0, find_entities(text)
-    for start, end, kind, value in found:
+    out, at, count, before = [], 0, 0, ""
+    for start, end, kind, value in find_entities(text):
+        count += not (before.startswith("name-given") and kind.startswith("name") and text[at:start] == " ")
         surrogate = make_surrogate(key, kind, value, attempts.get((kind, value), 0))
         out += [text[at:start], in_format_of(text[start:end], kind, surrogate)]
-        at = end
-    return "".join([*out, text[at:]]), len(found)
+        at, before = end, kind
+    return "".join([*out, text[at:]]), count
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text", row_id: str = "doc_id",
@@ -242,7 +288,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text", row_i
     """``row`` (the document's columns), ``clean`` and ``n_replaced``.
 
     Replaced are e-mail and IP addresses, telephone, card, account and social
-    security numbers, secrets given as such, and names after a title.  Null and empty
+    security numbers, secrets given as such, and names after a title, with all that repeats
+    a part of them in the same text.  Null and empty
     texts stay as they are.
 
     Most surrogates follow from the key and the value alone.  The attempts of the others
