@@ -25,9 +25,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    later = fingerprints.group_near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Of rows with the same id one stays, the least by all columns.  Documents without an id are
+    told apart by their texts, and come after all others.
+    """
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
+    named = docs.withColumn("_id", F.coalesce("doc_id", by_text))
+    repeated = named.groupBy("_id").count().where("count > 1").select("_id")
+    if not repeated.isEmpty():
+        one = named.join(repeated, "_id", "left_semi").groupBy("_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+        named = named.join(repeated, "_id", "left_anti").select(*docs.columns, "_id").union(one.select("row.*", "_id"))
+    later = fingerprints.group_near_duplicates(named, "_id").where("_id != component_id").select("_id")
+    return named.join(later, "_id", "left_anti").select(*docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

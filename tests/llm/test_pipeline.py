@@ -35,5 +35,14 @@ def test_planted_documents(spark, folder_of):
     assert 104 not in out or "someone.else" not in out[104]["text"]
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    rng = random.Random(7)
+    a, b, c, d = (" ".join(rng.choices([f"w{i}" for i in range(500)], k=150)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (2, c), (None, a), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, min(b, c)), (None, d)], key=str)
+
+
 def test_empty_table(spark, folder_of):
     assert corpus_pipeline.run(spark, folder_of([], [])).count() == 0
