@@ -7,12 +7,15 @@ so that results can be compared and stored cheaply.
 from __future__ import annotations
 
 import os
+import zlib
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnstar.llm import (byte_pairs, contamination, fingerprints, language, pages, pieces, repeats, surrogates,
-                           urls, vectors)
+from churnstar.llm import (arrays, byte_pairs, contamination, fingerprints, language, packing, pages, pieces,
+                           repeats, surrogates, urls, vectors)
 from churnstar.sources.tables import read_table
 
 
@@ -105,3 +108,17 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, surrogate_key()).select(
         "row.doc_id", F.col("clean").alias("text"), "n_replaced")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids lie in training sequences of 2048 tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    pieces = packing.cut_documents(docs, tokenizer_path(), ["doc_id"])
+
+    def checksums(ids: pa.Array) -> dict[str, pa.Array]:
+        data, ends = ids.flatten().to_numpy().astype("<u4"), np.cumsum(ids.value_lengths().to_numpy())
+        return {"ids_crc32": pa.array([zlib.crc32(data[a:b]) for a, b in zip([0, *ends], ends)], pa.int64())}
+
+    summed = arrays.add_columns(pieces, "ids", "ids_crc32 long", lambda: checksums).select(
+        "row.row.doc_id", "row.piece", "row.start", F.col("row.length").cast("long").alias("length"), "ids_crc32")
+    return packing.pack(summed, ["doc_id", "piece"]).select("row.*", "sequence_id", "offset")
