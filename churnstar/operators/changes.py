@@ -136,7 +136,7 @@ def upsert(base: DataFrame, changes: DataFrame, values: list[str],
     change the values of existing rows, deletes remove rows, inserts add absent
     ones.  Columns of ``base`` other than the values are kept (null on inserted
     rows).  ``last_change`` names a column for the id of the last change applied to
-    a row, null if none."""
+    a row; if ``base`` has it, rows that no change touches keep their id, else it is null."""
     ev = _event_state(base, changes, values, order)
     final = ev.groupBy("CustomerID").agg(
         F.max_by(F.col("_sets"), F.when(F.col("_sets").isNotNull(), F.struct(*order)))
@@ -149,8 +149,9 @@ def upsert(base: DataFrame, changes: DataFrame, values: list[str],
         .otherwise(F.coalesce(F.col("_initially"), F.lit(False)))
     return merged.where(alive).select(*[
         F.when(F.col("_last_set").isNotNull(), F.col(f"_last_set.{c}")).otherwise(F.col(c)).alias(c)
-        if c in values else F.col(c) for c in base.columns],
-        *([F.col("_last_change").alias(last_change)] if last_change else []))
+        if c in values else F.col(c) for c in base.columns if c != last_change],
+        *([F.coalesce("_last_change", last_change if last_change in base.columns else F.lit(None)).alias(last_change)]
+          if last_change else []))
 
 
 def upsert_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
@@ -173,19 +174,16 @@ def statement_audit(customers: DataFrame, changes: DataFrame, start: int = 1,
     return keyed.select(*AUDIT_COLUMNS)
 
 
-HISTORY_COLUMNS = ["CustomerID", "version", *CUSTOMER_VALUES, "valid_from", "valid_to", "IsCurrent"]
-
-
-def open_history(customers: DataFrame, start: datetime) -> DataFrame:
-    """Every customer opens version 1 at ``start``."""
-    return customers.select("CustomerID", F.lit(1).alias("version"), *CUSTOMER_VALUES,
+def open_history(customers: DataFrame, start: datetime, values: Sequence[str] = CUSTOMER_VALUES) -> DataFrame:
+    """Every customer opens version 1 of its ``values`` at ``start``."""
+    return customers.select("CustomerID", F.lit(1).alias("version"), *values,
                             F.lit(start).cast("timestamp_ntz").alias("valid_from"),
                             F.lit(None).cast("timestamp_ntz").alias("valid_to"),
                             F.lit(True).alias("IsCurrent"))
 
 
-def merge_history(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge a change feed into a type 2 history.
+def merge_history(history: DataFrame, changes: DataFrame, values: Sequence[str] = CUSTOMER_VALUES) -> DataFrame:
+    """Merge a change feed into a type 2 history of ``values``.
 
     An UPDATE of a current customer whose values differ (null equals null)
     closes the current version at changed_at and opens the next; a DELETE
@@ -194,8 +192,8 @@ def merge_history(history: DataFrame, changes: DataFrame) -> DataFrame:
     """
     current = history.where(F.col("IsCurrent"))
     closed = history.where(~F.col("IsCurrent"))
-    ev = _event_state(current, changes)
-    new_values = F.struct(*CUSTOMER_VALUES)
+    ev = _event_state(current, changes, list(values))
+    new_values = F.struct(*values)
     opens = (((F.col("action") == "INSERT") & ~F.col("_exists"))
              | ((F.col("action") == "UPDATE") & F.col("_exists")
                 & ~new_values.eqNullSafe(F.col("_current"))))
@@ -213,14 +211,15 @@ def merge_history(history: DataFrame, changes: DataFrame) -> DataFrame:
     opened = ev.where(F.col("_opens") == 1).select(
         "CustomerID",
         (F.coalesce("_last_version", F.lit(0)) + F.col("_opens_before") + 1).cast("int").alias("version"),
-        *CUSTOMER_VALUES, F.col("changed_at").alias("valid_from"),
+        *values, F.col("changed_at").alias("valid_from"),
         F.col("_next_close").alias("valid_to"))
     first_close = ev.groupBy("CustomerID").agg(F.min("_close_at").alias("_first_close"))
     still = (current.join(first_close, "CustomerID", "left")
              .withColumn("valid_to", F.coalesce("valid_to", "_first_close")))
-    reopened = still.select(*[c for c in HISTORY_COLUMNS if c != "IsCurrent"])
+    columns = ["CustomerID", "version", *values, "valid_from", "valid_to"]
+    reopened = still.select(*columns)
     versions = reopened.unionByName(opened).withColumn("IsCurrent", F.col("valid_to").isNull())
-    return closed.select(*HISTORY_COLUMNS).unionByName(versions.select(*HISTORY_COLUMNS))
+    return closed.select(*versions.columns).unionByName(versions)
 
 
 def as_of_versions(requests: DataFrame, history: DataFrame, key: str = "customerID",

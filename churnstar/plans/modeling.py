@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnstar import spec
-from churnstar.operators import metrics, models, sampling
-from churnstar.operators.cleaning import training_rows
+from churnstar.operators import metrics, models, retention, sampling
+from churnstar.operators.cleaning import clean_snapshot, training_rows
 from churnstar.operators.features import one_hot_vocabulary
+from churnstar.operators.normalise import kept_lines
+from churnstar.plans.bundles import BundleStore, extract_id
 from churnstar.session import reliable_checkpoint, scratch_folder
 from churnstar.sources.snapshot import read_snapshot
 
 SEED = 42
+BUNDLE = "boosted"  # the model in use for scoring
 
 
 @dataclass
@@ -109,17 +112,24 @@ def train_forest_balanced(spark: SparkSession, folder: str) -> DataFrame:
     return train_model(spark, folder, "forest_balanced")
 
 
-def train_boosted_bundle(spark: SparkSession, folder: str) -> tuple[models.Bundle, Prepared, DataFrame]:
-    prepared = prepare(spark, folder)
-    model, scored = _scored_test(prepared, "boosted", True, "boosted")
-    return models.Bundle(model, prepared.features), prepared, scored
+def scoring_bundle(spark: SparkSession, folder: str) -> models.Bundle:
+    """The saved bundle for this extract; only if there is none is the boosted model trained and saved."""
+    saved, extract = BundleStore(spark), extract_id(read_snapshot(spark, folder))
+    bundle = saved.load(BUNDLE, extract)
+    if bundle is None:
+        prepared = prepare(spark, folder)
+        model = models.train(balanced_train(prepared), "boosted", seed=SEED)
+        saved.publish(BUNDLE, extract, models.Bundle(model, prepared.features))
+        bundle = saved.load(BUNDLE, extract)
+    return bundle
 
 
 def train_boosted(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted trees on SMOTE-balanced rows; the model is saved as the scoring
-    bundle and the test rows are scored."""
-    bundle, _, scored = train_boosted_bundle(spark, folder)
-    models.save_bundle(bundle, scratch_folder(spark, "bundle"))
+    bundle, in place of an earlier one, and the test rows are scored."""
+    prepared = prepare(spark, folder)
+    model, scored = _scored_test(prepared, "boosted", True, "boosted")
+    BundleStore(spark).publish(BUNDLE, extract_id(read_snapshot(spark, folder)), models.Bundle(model, prepared.features))
     return as_predictions(scored)
 
 
@@ -135,35 +145,61 @@ def compare_churn_models(spark: SparkSession, folder: str) -> DataFrame:
         scored = rows if scored is None else scored.unionByName(rows)
         if name == "boosted":
             boosted = model
-    models.save_bundle(models.Bundle(boosted, prepared.features), scratch_folder(spark, "bundle"))
+    BundleStore(spark).publish(BUNDLE, extract_id(read_snapshot(spark, folder)), models.Bundle(boosted, prepared.features))
     best = metrics.choose_threshold(metrics.threshold_sweep(scored)).select(
         "model_name", F.col("threshold").alias("best_threshold"), F.col("f1").alias("best_f1"))
     return metrics.model_comparison(scored).join(best, "model_name")
 
 
 def save_and_reload_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of the test rows before saving and after reloading the bundle."""
-    bundle, prepared, before = train_boosted_bundle(spark, folder)
+    """Scores of the test rows by the scoring bundle before saving it to a new folder
+    and after loading it from there."""
+    bundle, test = scoring_bundle(spark, folder), prepare(spark, folder).test
     path = scratch_folder(spark, "bundle")
     models.save_bundle(bundle, path)
     reloaded = models.load_bundle(spark, path)
     if reloaded.threshold != spec.DEFAULT_THRESHOLD:
         raise ValueError("the reloaded bundle lost its threshold")
-    after = models.churn_probability(reloaded.model, prepared.test).select(
-        "source_order", F.col("probability").alias("probability_after"))
-    return (before.select("source_order", F.col("probability").alias("probability_before"))
-            .join(after, "source_order")
-            .withColumn("feature_count", F.lit(len(reloaded.features)).cast("int")))
+    before, after = (models.churn_probability(b.model, test).select("source_order", F.col("probability").alias(name))
+                     for b, name in ((bundle, "probability_before"), (reloaded, "probability_after")))
+    return before.join(after, "source_order").withColumn("feature_count", F.lit(len(reloaded.features)).cast("int"))
+
+
+def score_lines(spark: SparkSession, folder: str, lines: DataFrame, keep: list[str],
+                threshold: float = spec.DEFAULT_THRESHOLD) -> DataFrame:
+    """Extract lines scored with the saved bundle, in one stage without a shuffle."""
+    bundle = scoring_bundle(spark, folder)
+    bundle.threshold = threshold
+    return models.score(bundle, models.scoring_inputs(lines), keep)
 
 
 def score_customer_table(spark: SparkSession, folder: str,
                          threshold: float = spec.DEFAULT_THRESHOLD) -> DataFrame:
-    """Every extract line scored with the boosted bundle, saved and reloaded."""
-    bundle, _, _ = train_boosted_bundle(spark, folder)
-    path = scratch_folder(spark, "bundle")
-    models.save_bundle(bundle, path)
-    loaded = models.load_bundle(spark, path)
-    loaded.threshold = threshold
-    inputs = models.scoring_inputs(read_snapshot(spark, folder).drop("Churn"))
-    return models.score(loaded, inputs, ["source_order", "customerID"]).select(
-        "source_order", "customerID", "probability", "churn", "verdict", "probability_text")
+    """Every extract line scored with the saved bundle."""
+    return score_lines(spark, folder, read_snapshot(spark, folder).drop("Churn"), ["source_order", "customerID"],
+                       threshold).select("source_order", "customerID", "probability", "churn", "verdict",
+                                         "probability_text")
+
+
+def _call_list(spark: SparkSession, folder: str, threshold: float) -> DataFrame:
+    """Raw extract lines of subscribers worth a call, with probability and expected loss."""
+    lines = kept_lines(read_snapshot(spark, folder))
+    active = clean_snapshot(lines).where("NOT Churn AND MonthlyCharges > 0").select("source_order")
+    lines = lines.join(active, "source_order", "left_semi").drop("Churn")
+    return retention.worth_a_call(score_lines(spark, folder, lines, lines.columns, threshold))
+
+
+def retention_call_list(spark: SparkSession, folder: str, threshold: float = spec.DEFAULT_THRESHOLD) -> DataFrame:
+    """Subscribers predicted to churn, ranked by the monthly revenue expected to be lost."""
+    return retention.rank_by_loss(_call_list(spark, folder, threshold)).select(
+        "rank", "customerID", "source_order", "probability", "MonthlyCharges", "expected_loss")
+
+
+def best_retention_offer(spark: SparkSession, folder: str, threshold: float = spec.DEFAULT_THRESHOLD,
+                         offers: retention.Offers = retention.OFFERS) -> DataFrame:
+    """For each subscriber on the call list, the one change that lowers the predicted churn most."""
+    called = _call_list(spark, folder, threshold)
+    offered = retention.with_offers(called, offers)
+    scored = score_lines(spark, folder, offered, ["customerID", "offer"]).select(
+        "customerID", "offer", F.col("probability").alias("probability_after"))
+    return retention.best_offer(called, scored)

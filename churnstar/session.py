@@ -70,6 +70,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster shares, the same in every session that sets
+    ``spark.checkpoint.dir``: for what later runs should find."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)).rstrip("/")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's tables."""
     base = ensure_checkpoint_dir(spark).rstrip("/")

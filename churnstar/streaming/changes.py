@@ -8,6 +8,9 @@ Spark keeps no state here: the tables in the store are the state, and the ids of
 the changes seen are published with them, so a micro-batch replayed after a
 restart, or a change delivered again, changes nothing (exactly once).  Rows of a
 ``batch_id`` that arrive in a later micro-batch are a statement of their own.
+
+Customers and Accounts are kept in parts by customer.  A micro-batch reads and rewrites the parts
+that its accepted changes touch, so its cost follows the changes, not the tables.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnstar import spec
 from churnstar.operators import changes as ch
+from churnstar.plans import keyed
 from churnstar.plans.jobs import next_audit_id
 from churnstar.plans.store import TableStore
 from churnstar.session import reliable_checkpoint
@@ -52,10 +56,9 @@ def apply_change_batch(store: TableStore, batch: DataFrame) -> None:
             "batch_id", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
             F.coalesce("accepted", F.lit(True)).alias("accepted"), "failed_rule"))
     accepted = fresh.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
-    customers = store.read(CUSTOMERS)
-    accounts = store.read(ACCOUNTS)
+    touched = keyed.touched_parts(accepted, "customerID")
     start = next_audit_id(store)
-    audit_rows = ch.statement_audit(customers, accepted, start, APPLY_ORDER)
+    audit_rows = ch.statement_audit(store.read(CUSTOMERS, touched), accepted, start, APPLY_ORDER)
     audit_rows = reliable_checkpoint(audit_rows)
     per_batch = (audit_rows.join(accepted.select("change_id", "batch_id"), "change_id")
                  .groupBy("batch_id").agg(F.count(F.lit(1)).alias("audit_rows")))
@@ -63,13 +66,14 @@ def apply_change_batch(store: TableStore, batch: DataFrame) -> None:
            .select("batch_id", "rows", "accepted", "failed_rule",
                    F.coalesce("audit_rows", F.lit(0)).cast("long").alias("audit_rows")))
     audit_schema = spec.OPERATIONAL_TABLES["CustomerAudit"]
-    versions = {
-        CUSTOMERS: store.write(CUSTOMERS, ch.upsert(customers, accepted, ch.CUSTOMER_VALUES,
-                                                    APPLY_ORDER),
-                               spec.OPERATIONAL_TABLES["Customers"]),
-        ACCOUNTS: store.write(ACCOUNTS, ch.upsert(accounts, accepted.where("action != 'INSERT'"),
-                                                  ACCOUNT_VALUES, APPLY_ORDER),
-                              spec.OPERATIONAL_TABLES["Accounts"]),
+    def new_customers(old: DataFrame) -> DataFrame:
+        return ch.upsert(old, accepted, ch.CUSTOMER_VALUES, APPLY_ORDER)
+
+    def new_accounts(old: DataFrame) -> DataFrame:
+        return ch.upsert(old, accepted.where("action != 'INSERT'"), ACCOUNT_VALUES, APPLY_ORDER)
+
+    versions = keyed.merge_keyed(store, CUSTOMERS, touched, new_customers) | keyed.merge_keyed(
+        store, ACCOUNTS, touched, new_accounts) | {
         AUDIT: store.append(AUDIT, audit_rows.select(*audit_schema.names), audit_schema),
         APPLIED: store.append(APPLIED, log),
         SEEN: store.append(SEEN, fresh.select("change_id")),
