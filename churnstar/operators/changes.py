@@ -19,8 +19,12 @@ from churnstar.functions import strip_text
 from churnstar.operators.keys import dense_keys, last_before, ordered_scan
 
 CUSTOMER_VALUES = ["Gender", "IsSeniorCitizen", "HasPartner", "HasDependents"]
+ACCOUNT_VALUES = ["Tenure", "MonthlyCharges", "TotalCharges"]
 AUDIT_COLUMNS = ["AuditID", "change_id", "CustomerID", *CUSTOMER_VALUES, "Action", "ChangedAt"]
 CHANGE_ORDER = ["changed_at", "change_id"]
+# Statements apply in arrival-batch order and, within a batch, in change order,
+# so the outcome does not depend on how several batches are grouped.
+STATEMENT_ORDER = ["batch_id", *CHANGE_ORDER]
 KNOWN_ACTIONS = ["UPDATE", "DELETE", "INSERT"]
 
 
@@ -28,9 +32,9 @@ def normalise_changes(changes: DataFrame) -> DataFrame:
     """One row per change_id (redeliveries are exact copies), the action trimmed
     and upper-cased; unknown actions such as UPSERT are dropped."""
     action = F.upper(strip_text("action"))
-    return (changes.dropDuplicates(["change_id"])
-            .withColumn("action", action)
-            .where(F.col("action").isin(KNOWN_ACTIONS)))
+    return (changes.withColumn("action", action)
+            .where(F.col("action").isin(KNOWN_ACTIONS))
+            .dropDuplicates(["change_id"]))
 
 
 def changes_of(changes: DataFrame, action: str) -> DataFrame:
@@ -104,9 +108,10 @@ def audit_all_rows(customers: DataFrame, as_of: datetime, start: int = 1) -> Dat
                         F.lit(as_of).cast("timestamp_ntz").alias("ChangedAt"))
 
 
-def _event_state(base: DataFrame, changes: DataFrame, values: list[str] = CUSTOMER_VALUES,
+def states_before(base: DataFrame, changes: DataFrame, values: list[str] = CUSTOMER_VALUES,
                  order: list[str] = CHANGE_ORDER) -> DataFrame:
-    """Per change: whether the customer existed just before it and its values then.
+    """Per change: whether the customer existed just before it (``_exists``), its values
+    then (``_current``) and the values that the change sets, if any (``_sets``).
 
     ``base`` holds the current rows (CustomerID and the values) before the feed.
     Existence after an INSERT is true and after a DELETE false; values are set
@@ -137,7 +142,7 @@ def upsert(base: DataFrame, changes: DataFrame, values: list[str],
     ones.  Columns of ``base`` other than the values are kept (null on inserted
     rows).  ``last_change`` names a column for the id of the last change applied to
     a row; if ``base`` has it, rows that no change touches keep their id, else it is null."""
-    ev = _event_state(base, changes, values, order)
+    ev = states_before(base, changes, values, order)
     final = ev.groupBy("CustomerID").agg(
         F.max_by(F.col("_sets"), F.when(F.col("_sets").isNotNull(), F.struct(*order)))
         .alias("_last_set"),
@@ -164,7 +169,7 @@ def statement_audit(customers: DataFrame, changes: DataFrame, start: int = 1,
     """Audit rows for a set of changes applied in ``order``: every UPDATE or
     DELETE that finds its customer logs the values just before it; AuditIDs
     follow the same order."""
-    ev = _event_state(customers.select("CustomerID", *CUSTOMER_VALUES), changes,
+    ev = states_before(customers.select("CustomerID", *CUSTOMER_VALUES), changes,
                       CUSTOMER_VALUES, order)
     hits = ev.where(F.col("action").isin("UPDATE", "DELETE") & F.col("_exists"))
     rows = hits.select(*order, "CustomerID",
@@ -192,7 +197,7 @@ def merge_history(history: DataFrame, changes: DataFrame, values: Sequence[str]
     """
     current = history.where(F.col("IsCurrent"))
     closed = history.where(~F.col("IsCurrent"))
-    ev = _event_state(current, changes, list(values))
+    ev = states_before(current, changes, list(values))
     new_values = F.struct(*values)
     opens = (((F.col("action") == "INSERT") & ~F.col("_exists"))
              | ((F.col("action") == "UPDATE") & F.col("_exists")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnstar import spec
-from churnstar.plans import jobs, sql_parts
+from churnstar.plans import jobs, keyed, sql_parts
 from churnstar.operators import changes as ch
 from churnstar.operators import analytics, warehouse
 from churnstar.operators.checks import charge_violations
@@ -16,7 +16,7 @@ from churnstar.plans.jobs import op, wh
 from churnstar.plans.requests import requests
 from churnstar.plans.store import TableStore, Version
 from churnstar.plans.warehouse import build_customers, operational_tables
-from churnstar.session import scratch_folder
+from churnstar.session import reliable_checkpoint, scratch_folder
 from churnstar.sources.snapshot import read_snapshot
 from churnstar.sources.tables import read_table
 
@@ -105,20 +105,68 @@ def reload_with_audit_log(spark: SparkSession, folder: str,
     return store.read(log)
 
 
+CUSTOMERS, ACCOUNTS, HISTORY = op("Customers"), op("Accounts"), op("CustomerHistory")
+WRITE_LOG = op("AccountWrites")
+
+
+def merge_customer_changes(store: TableStore, changes: DataFrame) -> None:
+    """Apply changes to the stored Customers, each row keeping the id of its last change."""
+    changes = ch.normalise_changes(changes)
+    store.publish(keyed.merge_keyed(
+        store, CUSTOMERS, keyed.touched_parts(changes, "customerID"),
+        lambda old: ch.upsert(old, changes, ch.CUSTOMER_VALUES, last_change="last_change_id")))
+
+
+def merge_customer_history(store: TableStore, changes: DataFrame) -> None:
+    """Close and open versions in the stored history as the changes say.  They must follow those merged before."""
+    changes = ch.normalise_changes(changes)
+    store.publish(keyed.merge_keyed(store, HISTORY, keyed.touched_parts(changes, "customerID"),
+                                    lambda old: ch.merge_history(old, changes)))
+
+
+def write_accounts_guarded(store: TableStore, changes: DataFrame) -> DataFrame:
+    """Apply each batch of changes to the stored Accounts as one statement, or refuse it whole.
+
+    A batch with a row that breaks a charge rule changes nothing.  Updates of the others set tenure and charges of accounts
+    that exist; an INSERT is checked, but brings no contract or billing and so no account.  Tables and the verdicts, which
+    are returned, are published together.
+    """
+    changes = ch.normalise_changes(changes)
+    verdicts = reliable_checkpoint(ch.guard_batches(changes))
+    accepted = changes.where("action = 'UPDATE'").join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
+    accepted = reliable_checkpoint(accepted.select("change_id", "customerID", "action", *ch.STATEMENT_ORDER[:2], *ch.ACCOUNT_VALUES))
+    merged = keyed.merge_keyed(store, ACCOUNTS, keyed.touched_parts(accepted, "customerID"),
+                               lambda old: ch.upsert(old, accepted, ch.ACCOUNT_VALUES, ch.STATEMENT_ORDER))
+    store.publish(merged | {WRITE_LOG: store.append(WRITE_LOG, verdicts)})
+    return store.read_newest_part(WRITE_LOG)
+
+
 def upsert_customers_from_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers after every change in order, with the last change applied to each."""
-    return ch.upsert(build_customers(spark, folder), feed(spark, folder), ch.CUSTOMER_VALUES,
-                     last_change="last_change_id")
+    """The stored Customers after every change in order, with the last change applied to each."""
+    store = TableStore(spark, scratch_folder(spark, "merged-customers"))
+    loaded = build_customers(spark, folder).withColumn("last_change_id", F.lit(None).cast("long"))
+    store.publish({CUSTOMERS: keyed.write_keyed(store, CUSTOMERS, loaded)})
+    merge_customer_changes(store, feed(spark, folder))
+    return store.read(CUSTOMERS)
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions of all customers."""
+    return ch.merge_history(ch.open_history(build_customers(spark, folder), HISTORY_START), feed(spark, folder))
 
 
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    history = ch.open_history(build_customers(spark, folder), HISTORY_START)
-    return ch.merge_history(history, feed(spark, folder))
+    """The stored type 2 history after the change feed has been merged into it."""
+    store = TableStore(spark, scratch_folder(spark, "customer-history"))
+    opened = ch.open_history(build_customers(spark, folder), HISTORY_START)
+    store.publish({HISTORY: keyed.write_keyed(store, HISTORY, opened)})
+    merge_customer_history(store, feed(spark, folder))
+    return store.read(HISTORY)
 
 
 def customer_as_of_lookup(spark: SparkSession, folder: str) -> DataFrame:
     asks = requests(spark, folder, ["request_id", "customerID", "requested_at"], named_only=True)
-    return ch.as_of_versions(asks, customer_history_scd2(spark, folder))
+    return ch.as_of_versions(asks, customer_history(spark, folder))
 
 
 def new_customer_dimension_rows(spark: SparkSession, folder: str,
@@ -132,7 +180,10 @@ def new_customer_dimension_rows(spark: SparkSession, folder: str,
 
 
 def guarded_account_write(spark: SparkSession, folder: str) -> DataFrame:
-    return ch.guard_batches(feed(spark, folder))
+    """The verdict on each batch of changes, after the accepted ones were written to Accounts."""
+    store = TableStore(spark, scratch_folder(spark, "guarded-accounts"))
+    store.publish({ACCOUNTS: keyed.write_keyed(store, ACCOUNTS, operational_tables(spark, folder)["Accounts"])})
+    return write_accounts_guarded(store, feed(spark, folder))
 
 
 def validate_charges(spark: SparkSession, folder: str) -> DataFrame:

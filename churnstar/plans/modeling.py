@@ -181,6 +181,12 @@ def score_customer_table(spark: SparkSession, folder: str,
                                          "probability_text")
 
 
+def score_requests(spark: SparkSession, folder: str, asks: DataFrame) -> DataFrame:
+    """The probability that the scoring stream gives each request."""
+    return models.score(scoring_bundle(spark, folder), asks, ["request_id", "customerID", "requested_at"]).select(
+        "request_id", "customerID", "requested_at", "probability")
+
+
 def _call_list(spark: SparkSession, folder: str, threshold: float) -> DataFrame:
     """Raw extract lines of subscribers worth a call, with probability and expected loss."""
     lines = kept_lines(read_snapshot(spark, folder))

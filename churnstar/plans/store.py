@@ -104,7 +104,7 @@ class TableStore:
         return rows if wanted else rows.limit(0)
 
     def _read_parts(self, name: str, paths: list[str]) -> DataFrame:
-        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("version")
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("_written")
 
     def read_newest_part(self, name: str) -> DataFrame:
         """The folder most recently appended to ``name`` (the whole table if it was
@@ -170,7 +170,7 @@ class TableStore:
         if replaced is not None and entry and int(entry["row_count"]) and entry["partition_by"] != part_by:
             raise ValueError(f"{name} is not kept in parts by {part_by}")
         gone = set(known) if replaced is None else {str(p) for p in replaced}
-        folder = f"{self.root}/{name}/version={uuid.uuid4().hex}"
+        folder = f"{self.root}/{name}/_written={uuid.uuid4().hex}"
         df.write.mode("errorifexists").partitionBy(part_by).parquet(folder)
         try:
             counts = self._read_parts(name, [folder]).groupBy(part_by).count().collect()

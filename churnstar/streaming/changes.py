@@ -26,10 +26,6 @@ from churnstar.plans.jobs import next_audit_id
 from churnstar.plans.store import TableStore
 from churnstar.session import reliable_checkpoint
 
-ACCOUNT_VALUES = ["Tenure", "MonthlyCharges", "TotalCharges"]
-# Statements apply in arrival-batch order and, within a batch, in change order,
-# so the outcome does not depend on how micro-batches group the batches.
-APPLY_ORDER = ["batch_id", "changed_at", "change_id"]
 APPLIED = "operational/AppliedBatches"
 CUSTOMERS = "operational/Customers"
 ACCOUNTS = "operational/Accounts"
@@ -39,7 +35,7 @@ SEEN = "operational/SeenChanges"
 
 def apply_change_batch(store: TableStore, batch: DataFrame) -> None:
     """Apply one micro-batch of changes to the store (idempotent per change_id),
-    statement by statement in ``APPLY_ORDER``.
+    statement by statement in ``STATEMENT_ORDER``.
 
     A statement of deletes alone has no charges to check and is accepted.  An INSERT
     adds the customer only: it names no contract, billing or churn values, which
@@ -58,7 +54,7 @@ def apply_change_batch(store: TableStore, batch: DataFrame) -> None:
     accepted = fresh.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
     touched = keyed.touched_parts(accepted, "customerID")
     start = next_audit_id(store)
-    audit_rows = ch.statement_audit(store.read(CUSTOMERS, touched), accepted, start, APPLY_ORDER)
+    audit_rows = ch.statement_audit(store.read(CUSTOMERS, touched), accepted, start, ch.STATEMENT_ORDER)
     audit_rows = reliable_checkpoint(audit_rows)
     per_batch = (audit_rows.join(accepted.select("change_id", "batch_id"), "change_id")
                  .groupBy("batch_id").agg(F.count(F.lit(1)).alias("audit_rows")))
@@ -67,10 +63,10 @@ def apply_change_batch(store: TableStore, batch: DataFrame) -> None:
                    F.coalesce("audit_rows", F.lit(0)).cast("long").alias("audit_rows")))
     audit_schema = spec.OPERATIONAL_TABLES["CustomerAudit"]
     def new_customers(old: DataFrame) -> DataFrame:
-        return ch.upsert(old, accepted, ch.CUSTOMER_VALUES, APPLY_ORDER)
+        return ch.upsert(old, accepted, ch.CUSTOMER_VALUES, ch.STATEMENT_ORDER)
 
     def new_accounts(old: DataFrame) -> DataFrame:
-        return ch.upsert(old, accepted.where("action != 'INSERT'"), ACCOUNT_VALUES, APPLY_ORDER)
+        return ch.upsert(old, accepted.where("action != 'INSERT'"), ch.ACCOUNT_VALUES, ch.STATEMENT_ORDER)
 
     versions = keyed.merge_keyed(store, CUSTOMERS, touched, new_customers) | keyed.merge_keyed(
         store, ACCOUNTS, touched, new_accounts) | {
