@@ -23,12 +23,12 @@ def churn_by_contract(fact: DataFrame, dim_contract: DataFrame) -> DataFrame:
                     "monthly_charges"))
 
 
-def churn_by_segment_rollup(fact: DataFrame, dim_contract: DataFrame,
-                            dim_services: DataFrame) -> DataFrame:
+def churn_by_segment_rollup(fact: DataFrame, dim_contract: DataFrame, services: DataFrame) -> DataFrame:
     """Churn rate and mean monthly charge by contract type and internet service,
-    with subtotals per contract type (level 1) and a grand total (level 2)."""
+    with subtotals per contract type (level 1) and a grand total (level 2).
+    ``services`` has one row per CustomerID."""
     joined = (fact.join(dim_contract.select("ContractKey", "ContractType"), "ContractKey")
-              .join(dim_services.select("ServiceKey", "InternetService"), "ServiceKey"))
+              .join(services.select("CustomerID", "InternetService"), "CustomerID"))
     rolled = joined.rollup("ContractType", "InternetService").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("customers"),
@@ -46,10 +46,9 @@ def _churn_measures() -> list:
             F.avg(F.col("MonthlyCharges").cast("double")).alias("avg_monthly")]
 
 
-def churn_by_payment_method(fact: DataFrame, dim_payment: DataFrame) -> DataFrame:
+def churn_by_payment_method(fact: DataFrame, methods: DataFrame) -> DataFrame:
     """Customers, churned, churn rate and mean monthly charge per payment method."""
-    joined = fact.join(dim_payment.select("PaymentMethodKey", "PaymentMethodName"),
-                       "PaymentMethodKey")
+    joined = fact.join(methods, "PaymentMethodID")
     out = joined.groupBy("PaymentMethodName").agg(*_churn_measures())
     return out.select("PaymentMethodName", "customers", "churned",
                       (F.col("churned") / F.col("customers")).alias("churn_rate"), "avg_monthly")

@@ -107,6 +107,17 @@ def fact_rows(accounts: DataFrame, dim_cust: DataFrame, dim_serv: DataFrame,
                     F.col("Churn").alias("ChurnFlag")))
 
 
+def contract_fact(accounts: DataFrame, dim_contr: DataFrame) -> DataFrame:
+    """The fact's rows with only their contract key, for reports that need no other.
+
+    Every account has a customer and services, so the keys that aren't looked up can only be missing where the
+    account names no payment method."""
+    dim = current_rows(dim_contr).select("ContractID", "PaperlessBilling", "ContractKey")
+    return accounts.where(F.col("PaymentMethodID").isNotNull()).join(dim, ["ContractID", "PaperlessBilling"]).select(
+        "CustomerID", "ContractKey", F.col("PaymentMethodID"), F.col("Tenure").alias("TenureMonths"), "MonthlyCharges",
+        "TotalCharges", F.col("Churn").alias("ChurnFlag"))
+
+
 def fact_customer_churn(accounts: DataFrame, dim_cust: DataFrame, dim_serv: DataFrame,
                         dim_contr: DataFrame, dim_pay: DataFrame, as_of: date,
                         match_billing: bool = True) -> DataFrame:
@@ -128,12 +139,9 @@ def build_dimensions(tables: dict[str, DataFrame], as_of: date) -> dict[str, Dat
     }
 
 
-def build_star(tables: dict[str, DataFrame], as_of: date, with_fact_id: bool = True,
-               match_billing: bool = True) -> dict[str, DataFrame]:
+def build_star(tables: dict[str, DataFrame], as_of: date, match_billing: bool = True) -> dict[str, DataFrame]:
     """The dimensions and the fact."""
     dims = build_dimensions(tables, as_of)
-    build = fact_customer_churn if with_fact_id else fact_rows
-    dims["FactCustomerChurn"] = build(tables["Accounts"], dims["DimCustomer"],
-                                      dims["DimServices"], dims["DimContract"],
-                                      dims["DimPaymentMethod"], as_of, match_billing)
+    dims["FactCustomerChurn"] = fact_customer_churn(tables["Accounts"], dims["DimCustomer"], dims["DimServices"],
+                                                    dims["DimContract"], dims["DimPaymentMethod"], as_of, match_billing)
     return dims

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from churnstar import spec
 from churnstar.plans import jobs, keyed, sql_parts
 from churnstar.operators import changes as ch
-from churnstar.operators import analytics, warehouse
+from churnstar.operators import analytics, normalise, warehouse
 from churnstar.operators.checks import charge_violations
 from churnstar.plans.jobs import op, wh
 from churnstar.plans.requests import requests
 from churnstar.plans.store import TableStore, Version
-from churnstar.plans.warehouse import build_customers, operational_tables
+from churnstar.plans.warehouse import build_customers, clean_lines, operational_tables
 from churnstar.session import reliable_checkpoint, scratch_folder
 from churnstar.sources.snapshot import read_snapshot
 from churnstar.sources.tables import read_table
@@ -187,7 +187,9 @@ def guarded_account_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_charges(spark: SparkSession, folder: str) -> DataFrame:
-    return charge_violations(operational_tables(spark, folder)["Accounts"])
+    lines = clean_lines(spark, folder)
+    return charge_violations(lines.select(F.col("customerID").alias("CustomerID"), F.col("tenure").alias("Tenure"),
+                                          *[normalise.to_money(c).alias(c) for c in ("MonthlyCharges", "TotalCharges")]))
 
 
 def orphan_customer_references(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,35 +139,45 @@ def load_warehouse(store: TableStore, as_of: date, operational: dict[str, DataFr
     return versions
 
 
+def write_dimensions(store: TableStore, operational: dict[str, DataFrame], as_of: date) -> dict[str, Version]:
+    star = warehouse.build_dimensions(operational, as_of)
+    return {wh(name): store.write(wh(name), dim, spec.WAREHOUSE_TABLES[name]) for name, dim in star.items()}
+
+
+def write_fact(store: TableStore, accounts: DataFrame, dims: dict[str, DataFrame], as_of: date) -> Version:
+    """The churn fact over the written dimensions, partitioned by load date."""
+    fact = warehouse.fact_customer_churn(accounts, dims["DimCustomer"], dims["DimServices"], dims["DimContract"],
+                                         dims["DimPaymentMethod"], as_of)
+    return store.write(wh("FactCustomerChurn"), fact, spec.WAREHOUSE_TABLES["FactCustomerChurn"], partition_by="TimeKey")
+
+
+def _written(store: TableStore, versions: dict[str, Version]) -> dict[str, DataFrame]:
+    return {name.rpartition("/")[2]: store.spark.read.parquet(v.path) for name, v in versions.items()}
+
+
+def write_star(store: TableStore, operational: dict[str, DataFrame], as_of: date) -> None:
+    """Write the dimensions, then the fact that names their keys, and publish all together."""
+    versions = write_dimensions(store, operational, as_of)
+    versions[wh("FactCustomerChurn")] = write_fact(store, operational["Accounts"], _written(store, versions), as_of)
+    store.publish(versions)
+
+
 def write_warehouse(store: TableStore, operational: dict[str, DataFrame],
                     as_of: date) -> dict[str, Version]:
-    star = warehouse.build_dimensions(operational, as_of)
-    versions: dict[str, Version] = {}
-    for name in ["DimCustomer", "DimContract", "DimPaymentMethod", "DimServices"]:
-        versions[wh(name)] = store.write(wh(name), star[name], spec.WAREHOUSE_TABLES[name])
+    versions = write_dimensions(store, operational, as_of)
+    dims = _written(store, versions)
     calendar_version = seed_calendar(store)
     if calendar_version is not None:
         versions[wh("DimTime")] = calendar_version
         calendar = store.spark.read.parquet(calendar_version.path)
     else:
         calendar = store.read(wh("DimTime"))
-    dims = {n: store.spark.read.parquet(versions[wh(n)].path)
-            for n in ["DimCustomer", "DimContract", "DimPaymentMethod", "DimServices"]}
-    fact = warehouse.fact_customer_churn(operational["Accounts"], dims["DimCustomer"],
-                                         dims["DimServices"], dims["DimContract"],
-                                         dims["DimPaymentMethod"], as_of)
-    fact_version = store.write(wh("FactCustomerChurn"), fact,
-                               spec.WAREHOUSE_TABLES["FactCustomerChurn"], partition_by="TimeKey")
-    written = store.spark.read.schema(fact.schema).parquet(fact_version.path)
-    problems = [
-        checks.check_foreign_key(written, dims["DimCustomer"], "CustomerKey"),
-        checks.check_foreign_key(written, dims["DimServices"], "ServiceKey"),
-        checks.check_foreign_key(written, dims["DimContract"], "ContractKey"),
-        checks.check_foreign_key(written, dims["DimPaymentMethod"], "PaymentMethodKey"),
-        checks.check_foreign_key(written, calendar, "TimeKey"),
-    ]
-    for problem in problems:
-        if checks.any_violation(problem):
+    fact_version = write_fact(store, operational["Accounts"], dims, as_of)
+    written = store.spark.read.schema(spec.WAREHOUSE_TABLES["FactCustomerChurn"]).parquet(fact_version.path)
+    for rows, key in [*((dims[f"Dim{n}"], f"{k}Key") for n, k in (
+            ("Customer", "Customer"), ("Services", "Service"), ("Contract", "Contract"), ("PaymentMethod", "PaymentMethod"))),
+            (calendar, "TimeKey")]:
+        if checks.any_violation(checks.check_foreign_key(written, rows, key)):
             raise RefusedWrite("a fact key has no dimension row; nothing was published")
     versions[wh("FactCustomerChurn")] = fact_version
     return versions

@@ -6,12 +6,14 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnstar import spec
-from churnstar.plans import sql_parts
+from churnstar.plans import jobs, sql_parts
 from churnstar.operators import analytics, normalise, warehouse
 from churnstar.operators.cleaning import clean_snapshot
-from churnstar.session import reliable_checkpoint
+from churnstar.plans.store import TableStore
+from churnstar.session import reliable_checkpoint, scratch_folder
 from churnstar.sources.snapshot import read_snapshot
 from churnstar.sources.tables import read_table
 
@@ -34,6 +36,19 @@ def operational_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]
     return normalise.build_operational(kept_clean_lines(spark, folder))
 
 
+ACCOUNT_COLUMNS = ["source_order", "customerID", "tenure", "Contract", "PaymentMethod", "PaperlessBilling",
+                   "MonthlyCharges", "TotalCharges", "Churn"]
+
+
+def account_tables(spark: SparkSession, folder: str, *more: str) -> dict[str, DataFrame]:
+    """Contracts, PaymentMethods and Accounts, with the ``Lines`` they come from: only the columns that these
+    tables and ``more`` need are read and materialised."""
+    lines = reliable_checkpoint(clean_lines(spark, folder).select(*ACCOUNT_COLUMNS, *more))
+    contracts, methods = normalise.build_contracts(lines), normalise.build_payment_methods(lines)
+    return {"Contracts": contracts, "PaymentMethods": methods, "Lines": lines,
+            "Accounts": normalise.build_accounts(lines, contracts, methods)}
+
+
 def build_contracts(spark: SparkSession, folder: str) -> DataFrame:
     return normalise.build_contracts(clean_lines(spark, folder))
 
@@ -47,7 +62,7 @@ def build_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return operational_tables(spark, folder)["Accounts"]
+    return account_tables(spark, folder)["Accounts"]
 
 
 def build_customer_services(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +78,7 @@ def rejoin_operational_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contract_billing_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    tables = operational_tables(spark, folder)
+    tables = account_tables(spark, folder)
     return normalise.contract_billing_pairs(tables["Accounts"], tables["Contracts"])
 
 
@@ -72,18 +87,17 @@ def dim_customer(spark: SparkSession, folder: str, as_of: date = spec.DEFAULT_LO
 
 
 def dim_contract(spark: SparkSession, folder: str, as_of: date = spec.DEFAULT_LOAD_DATE) -> DataFrame:
-    tables = operational_tables(spark, folder)
+    tables = account_tables(spark, folder)
     return warehouse.dim_contract(tables["Accounts"], tables["Contracts"], as_of)
 
 
 def dim_payment_method(spark: SparkSession, folder: str,
                        as_of: date = spec.DEFAULT_LOAD_DATE) -> DataFrame:
-    return warehouse.dim_payment_method(operational_tables(spark, folder)["PaymentMethods"], as_of)
+    return warehouse.dim_payment_method(build_payment_methods(spark, folder), as_of)
 
 
 def dim_services(spark: SparkSession, folder: str, as_of: date = spec.DEFAULT_LOAD_DATE) -> DataFrame:
-    tables = operational_tables(spark, folder)
-    return warehouse.dim_services(tables["CustomerServices"], tables["EntertainmentServices"], as_of)
+    return warehouse.dim_services(build_customer_services(spark, folder), build_entertainment_services(spark, folder), as_of)
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,50 +110,54 @@ def dim_time(spark: SparkSession, folder: str) -> DataFrame:
     return calendar
 
 
-def star(spark: SparkSession, folder: str, as_of: date = spec.DEFAULT_LOAD_DATE,
-         with_fact_id: bool = True, match_billing: bool = True) -> dict[str, DataFrame]:
-    return warehouse.build_star(operational_tables(spark, folder), as_of, with_fact_id,
-                                match_billing)
-
-
 def fact_customer_churn(spark: SparkSession, folder: str,
                         as_of: date = spec.DEFAULT_LOAD_DATE) -> DataFrame:
-    return star(spark, folder, as_of)["FactCustomerChurn"]
+    """The stored fact, partitioned by load date and written after its dimensions."""
+    store = TableStore(spark, scratch_folder(spark, "churn-fact"))
+    jobs.write_star(store, operational_tables(spark, folder), as_of)
+    fact = jobs.wh("FactCustomerChurn")
+    return store.read(fact).select(*spec.WAREHOUSE_TABLES["FactCustomerChurn"].names)
 
 
 def fact_churn_reference_join(spark: SparkSession, folder: str,
                               as_of: date = spec.DEFAULT_LOAD_DATE) -> DataFrame:
     """The fact with the contract matched on ContractID alone (one row per billing
     flag of the account's contract)."""
-    return star(spark, folder, as_of, match_billing=False)["FactCustomerChurn"]
+    return warehouse.build_star(operational_tables(spark, folder), as_of, match_billing=False)["FactCustomerChurn"]
+
+
+def _contract_star(spark: SparkSession, folder: str, as_of: date, *more: str) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """The fact with its contract key, the contract dimension and the tables behind them."""
+    tables = account_tables(spark, folder, *more)
+    dim = warehouse.dim_contract(tables["Accounts"], tables["Contracts"], as_of)
+    return warehouse.contract_fact(tables["Accounts"], dim), dim, tables
 
 
 def churn_by_contract(spark: SparkSession, folder: str,
                       as_of: date = spec.DEFAULT_LOAD_DATE) -> DataFrame:
     """Customers, churned, churn rate and monthly charges per contract type."""
-    tables = star(spark, folder, as_of, with_fact_id=False)
-    return analytics.churn_by_contract(tables["FactCustomerChurn"], tables["DimContract"])
+    fact, dim, _ = _contract_star(spark, folder, as_of)
+    return analytics.churn_by_contract(fact, dim)
 
 
 def churn_by_segment_rollup(spark: SparkSession, folder: str,
                             as_of: date = spec.DEFAULT_LOAD_DATE) -> DataFrame:
-    tables = star(spark, folder, as_of, with_fact_id=False)
-    return analytics.churn_by_segment_rollup(tables["FactCustomerChurn"], tables["DimContract"],
-                                             tables["DimServices"])
+    fact, dim, tables = _contract_star(spark, folder, as_of, "InternetService")
+    services = tables["Lines"].select(F.col("customerID").alias("CustomerID"), "InternetService")
+    return analytics.churn_by_segment_rollup(fact, dim, services)
 
 
 def churn_by_payment_method(spark: SparkSession, folder: str,
                             as_of: date = spec.DEFAULT_LOAD_DATE) -> DataFrame:
     """Churn measures per payment method over the star."""
-    tables = star(spark, folder, as_of, with_fact_id=False)
-    return analytics.churn_by_payment_method(tables["FactCustomerChurn"], tables["DimPaymentMethod"])
+    fact, _, tables = _contract_star(spark, folder, as_of)
+    return analytics.churn_by_payment_method(fact, tables["PaymentMethods"])
 
 
 def churn_by_tenure_band(spark: SparkSession, folder: str,
                          as_of: date = spec.DEFAULT_LOAD_DATE) -> DataFrame:
     """Churn measures per 12-month tenure band over the star."""
-    return analytics.churn_by_tenure_band(star(spark, folder, as_of, with_fact_id=False)
-                                          ["FactCustomerChurn"])
+    return analytics.churn_by_tenure_band(_contract_star(spark, folder, as_of)[0])
 
 
 # Reference SQL: what each table or report holds, stated over the input tables
