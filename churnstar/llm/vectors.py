@@ -3,7 +3,9 @@
 In each pass vectors are ordered by the signs of random projections, read as one
 long key, so similar vectors tend to stand close together.  Each vector is
 compared with a bounded window of neighbours, and verified pairs are united over
-all passes.  The more rows a label has, the more passes are made.  Which members of a united group are linked directly is then
+all passes.  Vectors of real texts mostly lean in one direction, where signs tell little apart,
+so the mean of a label is taken off first.  Passes are made in sets, until a set joins hardly
+any vectors that the sets before it had not joined.  Which members of a united group are linked directly is then
 counted exactly, in blocks, without writing any pair down.
 """
 
@@ -22,10 +24,11 @@ from churnstar.operators.keys import dense_keys
 from churnstar.session import reliable_checkpoint
 
 COSINE = 0.93
-LEAST_PASSES = 10
-MISSED = 0.005  # share of the pairs just at the least cosine that all passes may miss
-NEIGHBOURS = 32
-CHUNK = 4096   # sorted rows compared in one go
+LEAST_PASSES = 4
+MISSED = 0.002  # share of the linked vectors that the last set of passes may still join
+NEIGHBOURS = 1024
+CHUNK = 3072   # sorted rows compared in one go, with the window that follows them
+CENTRES = 64   # labels share so many means, which bounds what is sent to the tasks
 BLOCK = 1024   # members of a group compared with as many others in one go
 
 
@@ -38,29 +41,58 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def passes_for(rows: int, cosine: float = COSINE, window: int = NEIGHBOURS) -> int:
-    """How many passes leave out at most ``MISSED`` of the pairs at ``cosine`` among ``rows`` vectors.
+    """How many passes a set has: so many find nine in ten pairs at ``cosine`` among ``rows`` vectors in all directions.
 
     Two vectors are compared in a pass if their first log2(rows / window) signs agree, as no more
     than ``window`` rows share these.  One sign agrees with chance 1 - angle / pi, so a pass finds
     a pair with chance p = (1 - angle / pi) ** log2(rows / window), and n passes miss (1 - p) ** n.
-    This takes vectors that point in all directions; where they crowd, more rows share their signs.
     """
     signs = math.log2(max(rows / window, 1))
     found = (1 - math.acos(min(max(cosine, -1.0), 1.0)) / math.pi) ** signs
-    return LEAST_PASSES if found == 1 else max(LEAST_PASSES, math.ceil(math.log(MISSED) / math.log1p(-found)))
+    return LEAST_PASSES if found > 0.9 else max(LEAST_PASSES, math.ceil(math.log(0.1) / math.log1p(-found)))
 
 
-def _project(passes: int):
+def _by_size(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each vector length; there is one length in practice."""
+    lengths = batch.column(column).value_lengths().to_numpy(zero_copy_only=False)
+    for size in np.unique(lengths):
+        yield int(size), batch.filter(pa.array(lengths == size))
+
+
+def _centres(usable: DataFrame) -> dict[tuple[int, int], np.ndarray]:
+    """The mean unit vector by length and ``label mod CENTRES``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for size, same in _by_size(batch, 1):
+                unit, group = _matrix(same.column(1)), same.column(0).to_numpy() % CENTRES
+                for g in np.unique(group):
+                    own = unit[group == g]
+                    sums[size, int(g)] = sums.get((size, int(g)), 0) + np.append(own.sum(0), len(own))
+        for (size, g), total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([size] * len(total), pa.int32()), pa.array([g] * len(total), pa.int32()),
+                                              pa.array(np.arange(len(total)), pa.int32()), pa.array(total)], names=["size", "g", "i", "v"])
+
+    rows = usable.select("label", "vector").mapInArrow(run, "size int, g int, i int, v double").groupBy("size", "g", "i").agg(
+        F.sum("v").alias("v")).collect()
+    totals: dict[tuple[int, int], np.ndarray] = {}
+    for r in rows:
+        totals.setdefault((r["size"], r["g"]), np.zeros(r["size"] + 1))[r["i"]] = r["v"]
+    return {k: v[:-1] / v[-1] for k, v in totals.items()}
+
+
+def _project(first: int, passes: int, shared):
+    """Each vector once per pass, with the signs of its projections as a number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres = shared.value
         for batch in batches:
-            lengths = batch.column(2).value_lengths().to_numpy(zero_copy_only=False)
-            for size in np.unique(lengths):  # one length in practice
-                same = batch.filter(pa.array(lengths == size))
-                planes = np.random.default_rng(int(size)).standard_normal((passes, int(size), 64))
-                unit = _matrix(same.column(2))
-                for number in range(passes):
-                    signs = np.packbits(unit @ planes[number] > 0, axis=1)
-                    key = signs.view(">u8").ravel().astype(np.uint64) ^ np.uint64(1 << 63)  # signed order
+            for size, same in _by_size(batch, 2):
+                unit, group = _matrix(same.column(2)), same.column(1).to_numpy() % CENTRES
+                for g in np.unique(group):
+                    unit[group == g] -= centres[size, int(g)]
+                for number in range(first, first + passes):
+                    planes = np.random.default_rng([size, number]).standard_normal((size, 64))
+                    key = np.packbits(unit @ planes > 0, axis=1).view(">u8").ravel().astype(np.uint64) ^ np.uint64(1 << 63)  # signed order
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(same), number), pa.int32()), pa.array(np.full(len(same), size), pa.int32()),
                          pa.array(key.view(np.int64)), *same.columns],
@@ -68,20 +100,35 @@ def _project(passes: int):
     return run
 
 
-def _unite(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest position connected to each of ``n`` positions."""
-    root = np.arange(n)
-    while True:
-        least = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, a, least)
-        np.minimum.at(new, b, least)
-        np.minimum.at(new, root[a], least)
-        np.minimum.at(new, root[b], least)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
+def _near(unit: np.ndarray, least: float) -> np.ndarray:
+    """Which pairs of rows have a cosine of ``least`` or more.
+
+    Single precision decides all but the closest calls, which double precision settles."""
+    rough, near = unit.astype(np.float32), np.zeros((len(unit), len(unit)), bool)
+    for start in range(0, len(unit), 512):
+        cosines = rough[start:start + 512] @ rough.T
+        near[start:start + 512] = cosines >= least
+        a, b = np.nonzero(np.abs(cosines - least) < 1e-5)
+        for part in range(0, len(a), 1 << 16):
+            i, j = a[part:part + (1 << 16)] + start, b[part:part + (1 << 16)]
+            near[i, j] = np.einsum("ij,ij->i", unit[i], unit[j]) >= least
+    return near
+
+
+def _unite(near: np.ndarray) -> np.ndarray:
+    """The smallest row connected to each row, reading every row of ``near`` once."""
+    root = np.arange(len(near))
+    left = near.sum(1) > near.diagonal()
+    while left.any():
+        seed = int(left.argmax())
+        members = np.zeros(len(near), bool)
+        new = np.arange(len(near)) == seed
+        while new.any():
+            members |= new
+            new = near[new].any(0) & ~members
+        root[members] = seed
+        left &= ~members
+    return root
 
 
 def _by_group(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
@@ -96,22 +143,15 @@ def _by_group(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Tabl
             yield table.slice(a, b - a)
 
 
-def _compare_neighbours(least: float, window: int):
+def _compare_neighbours(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _by_group(batches, "chunk", "place"):
-            ids, place = rows["id"].to_numpy(), rows["place"].to_numpy()
+            ids = rows["id"].to_numpy()
             kind = np.stack([rows[k].to_numpy() for k in ("pass", "size", "label")])
-            first, second = [], []
             for part in np.split(np.arange(len(ids)), np.flatnonzero((np.diff(kind) != 0).any(axis=0)) + 1):
-                unit = _matrix(rows["vector"].combine_chunks().slice(part[0], len(part)))
-                for step in range(1, min(window, len(part) - 1) + 1):
-                    near = np.flatnonzero(np.einsum("ij,ij->i", unit[:-step], unit[step:]) >= least)
-                    first.append(part[near])
-                    second.append(part[near + step])
-            if first:
-                root = _unite(len(ids), np.concatenate(first), np.concatenate(second))
-                joined = root != np.arange(len(ids))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[root[joined]])], names=["a", "b"])
+                root = _unite(_near(_matrix(rows["vector"].combine_chunks().slice(part[0], len(part))), least))
+                joined = root != np.arange(len(part))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[part][joined]), pa.array(ids[part][root[joined]])], names=["a", "b"])
     return run
 
 
@@ -137,8 +177,11 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     Vectors of one label and length are linked at ``cosine`` or more.  ``component_id`` is
     the smallest key reachable over links found, and ``kept`` marks that row.  A vector that is
     null, empty, zero or has null or non-finite components, or has no label, is linked
-    with nothing.  By default the largest label's rows set the number of ``passes``, see ``passes_for``.
-    More of them or a wider ``window`` find more of the rarely missed links between groups; no pair below ``cosine`` is ever linked.
+    with nothing.  Rows that share a key are one vector, the least of them by label and components.
+
+    The largest label's rows set the number of ``passes`` in a set, see ``passes_for``.  Sets follow until one joins
+    a share of at most ``MISSED`` of the linked vectors anew, however the vectors are spread.  Rarely, a link between groups is
+    still missed; no pair below ``cosine`` is ever linked.
     """
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     values = F.col(vector)
@@ -147,19 +190,33 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
         & F.exists(values, lambda x: x != 0)
     ).select(F.col(key).cast("long").alias("id"), F.xxhash64(F.col(label)).alias("label"), values.alias("vector"))
+    repeated = usable.groupBy("id").count().where("count > 1").select("id")
+    if not repeated.isEmpty():
+        one = usable.join(repeated, "id", "left_semi").groupBy("id").agg(F.min(F.struct("label", "vector")).alias("v"))
+        usable = usable.join(repeated, "id", "left_anti").select("id", "label", "vector").union(one.select("id", "v.label", "v.vector"))
     if passes is None:
         largest = usable.groupBy("label").count().agg(F.max("count")).first()[0] or 0
         passes = passes_for(largest, cosine, window)
     kind = usable.schema["vector"].dataType.simpleString()
-    projected = usable.mapInArrow(
-        _project(passes), f"pass int, size int, key long, id long, label long, vector {kind}")
-    placed = dense_keys(projected, ["pass", "size", "label", "key", "id"], "place", start=0)
-    # The first rows of a chunk also close the window of the chunk before.
-    chunk = F.expr(f"place div {CHUNK}")
-    chunks = F.when((F.col("place") % CHUNK < window) & (F.col("place") >= CHUNK), F.array(chunk, chunk - 1)).otherwise(F.array(chunk))
-    links = (placed.withColumn("chunk", F.explode(chunks)).repartition(parts, "chunk")
-             .mapInArrow(_compare_neighbours(cosine, window), "a long, b long"))
-    groups = reliable_checkpoint(connected_components(links))
+    shared = vectors.sparkSession.sparkContext.broadcast(_centres(usable))
+    groups, first = None, 0
+    while True:
+        projected = usable.mapInArrow(
+            _project(first, passes, shared), f"pass int, size int, key long, id long, label long, vector {kind}")
+        placed = dense_keys(projected, ["pass", "size", "label", "key", "id"], "place", start=0)
+        # The first rows of a chunk also close the window of the chunk before.
+        chunk = F.expr(f"place div {CHUNK}")
+        chunks = F.when((F.col("place") % CHUNK < window) & (F.col("place") >= CHUNK), F.array(chunk, chunk - 1)).otherwise(F.array(chunk))
+        links = (placed.withColumn("chunk", F.explode(chunks)).repartition(parts, "chunk")
+                 .mapInArrow(_compare_neighbours(cosine), "a long, b long"))
+        before, first = groups, first + passes
+        groups = reliable_checkpoint(connected_components(links if before is None else links.union(before)))
+        if before is not None:
+            known = before.withColumnRenamed("component", "known")
+            moved, linked = groups.join(known, "node", "left").agg(
+                F.count_if(~F.col("component").eqNullSafe(F.col("known"))), F.count("*")).first()
+            if moved <= MISSED * linked:
+                break
     blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = (usable.join(groups, usable["id"] == groups["node"]).join(blocks, "component")
                .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from churnstar.llm import vectors
 
@@ -47,17 +48,30 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert vectors.link_vectors(df.limit(0)).count() == 0
 
 
-def test_few_pairs_are_missed_in_a_large_label(spark, tmp_path):
-    rng, n, planted, cosine = np.random.default_rng(5), 200_000, 5000, 0.932
-    unit = rng.standard_normal((n, 32))
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    first, second = unit[:planted], unit[-planted:]
+@pytest.mark.parametrize("shared", [0.0, 0.7])
+def test_few_pairs_are_missed_in_a_large_label(spark, tmp_path, shared):
+    """Pairs planted just above the least cosine, among vectors whose mean cosine is ``shared``."""
+    rng, n, planted, cosine = np.random.default_rng(5), 100_000, 2000, 0.932
+    free = rng.standard_normal((n, 64))
+    free[:, 0] = 0
+    free /= np.linalg.norm(free, axis=1, keepdims=True)
+    first, second = free[:planted], free[-planted:]
     second -= (first * second).sum(1, keepdims=True) * first
     second /= np.linalg.norm(second, axis=1, keepdims=True)
-    second[:] = cosine * first + np.sqrt(1 - cosine**2) * second
+    own = (cosine - shared) / (1 - shared)
+    second[:] = own * first + np.sqrt(1 - own**2) * second
+    unit = np.sqrt(1 - shared) * free
+    unit[:, 0] = np.sqrt(shared)
     table = pa.table({"vec_id": np.arange(n), "label": np.zeros(n, np.int32),
-                      "embedding": pa.FixedSizeListArray.from_arrays(unit.astype(np.float32).ravel(), 32).cast(pa.list_(pa.float32()))})
+                      "embedding": pa.FixedSizeListArray.from_arrays(unit.astype(np.float32).ravel(), 64).cast(pa.list_(pa.float32()))})
     pq.write_table(table, tmp_path / "vectors.parquet", row_group_size=n // 8)
     found = vectors.link_vectors(spark.read.parquet(str(tmp_path / "vectors.parquet"))).where("n_links > 0 AND NOT kept")
     pairs = {(r["component_id"], r["vec_id"]) for r in found.collect()}
     assert len(pairs & {(i, n - planted + i) for i in range(planted)}) >= 0.99 * planted
+
+
+def test_rows_with_one_key_are_one_vector(spark):
+    near, far = [1.0, 0.0], [0.0, 1.0]
+    df = spark.createDataFrame([(1, near, 0), (2, near, 0), (2, near, 0), (3, far, 0), (3, near, 0)], "vec_id long, embedding array<double>, label int")
+    got = sorted(map(tuple, vectors.link_vectors(df).collect()))
+    assert got == [(1, 1, 1, True), (2, 1, 1, False), (2, 1, 1, False), (3, 0, 3, True), (3, 0, 3, True)]
