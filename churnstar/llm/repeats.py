@@ -25,10 +25,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnstar.llm import arrays
+from churnstar.operators.keys import dense_keys
 
 WINDOW = 13
 ROUNDS = 4
@@ -265,6 +266,15 @@ def _cut(window: int) -> Callable:
     return apply
 
 
+def _numbered(held: DataFrame, text: Column) -> DataFrame:
+    """``held`` with a key of its own for each text of a repeated key: keys and, within one, texts keep their order."""
+    digest = F.md5(F.coalesce(text, F.lit("")))
+    texts = held.where("_key IS NOT NULL").select(F.col("_key").alias("_old"), digest.alias("_digest")).distinct()
+    numbers = dense_keys(texts, ["_old", "_digest"], "_number")
+    return held.join(numbers, (F.col("_key") == F.col("_old")) & (digest == F.col("_digest")), "left").select(
+        "_row", F.col("_number").alias("_key"))
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    window: int = WINDOW) -> DataFrame:
     """``row`` (the document's columns), ``n_words``, ``n_removed`` and ``kept``.
@@ -272,13 +282,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     A word is removed if ``window`` consecutive words of its document that cover it
     also start in a document with a smaller integer ``key``.  ``kept`` joins the other words
     by one space.  Null, empty and short texts lose nothing; nor do documents
-    whose key is null, or repeats inside one document.
+    whose key is null, or repeats inside one document.  Rows with one key and one text are one document; if a key
+    has several texts, each is a document, in the order of their digests.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
                        F.col(key).cast("long").alias("_key"))
     own_text = F.col(f"_row.`{text}`")
+    if not held.where("_key IS NOT NULL").groupBy("_key").count().where("count > 1").isEmpty():
+        held = _numbered(held, own_text)
 
     def ask(rows: DataFrame, send: Callable, windows: bool) -> DataFrame:
         return (arrays.map_batches(rows, send, _PACKED).repartitionById(parts, "bucket")

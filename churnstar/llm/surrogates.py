@@ -39,8 +39,13 @@ ENDINGS = {"latin": "er in man sen ton".split(), "cyrillic": {"f": ["ова", "
 #: Titles that announce a person's name, and the gender that they state.
 TITLES = {"mr": "m", "herr": "m", "señor": "m", "sr": "m", "monsieur": "m", "господин": "m",
           "mrs": "f", "ms": "f", "miss": "f", "frau": "f", "señora": "f", "sra": "f", "madame": "f", "mme": "f",
-          "госпожа": "f"}
+          "госпожа": "f", **dict.fromkeys("dr prof doctor professor doktor доктор профессор".split(), "")}
+#: Words with a capital that can follow a name without being part of it.
+NO_NAMES = frozenset("""i he she it we you they the a an and or but if in on at to is was has
+    sie er es wir ihr ihnen ich du der die das ein eine und aber wenn il elle nous vous ils le la les un une et mais
+    él ella usted ustedes nosotros el los las y pero он она они мы вы я и но""".split())
 
+PARTICLES = "van|von|de|den|der|del|di|da|la|le|zu|al"
 KINDS = ("email", "secret", "address", "phone", "card", "social", "iban", "name")
 #: Numbers are looked for only where this finds enough digits and separators.
 NUMBERS = re.compile(r"[+(\d][\d ().+-]{6,}")
@@ -49,7 +54,8 @@ NUMBER = re.compile(
     r"""(?P<address>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d))
       | (?P<phone>\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)
         | \+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)
-        | (?<!\w)(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w))
+        | (?<!\w)(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w)
+        | (?<![\w.-])0\d{1,4}[ ]\d{5,8}(?![\w-]|[ .]\d))
       | (?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d))
       | (?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))""", re.X)
 #: These start with few possible characters, so that a search skips plain text fast.
@@ -57,10 +63,19 @@ PATTERNS = [re.compile(p, re.X) for p in (
     r"""[=:]\s{0,3}["']?(?P<secret>[A-Za-z0-9_+/.-]{8,}={0,2})""",
     r"""(?P<secret>(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,}))""",
     r"""(?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){3,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))""",
-    r"""(?P<title>Mrs?|Ms|Miss|Herr|Frau|Señora?|Sra?|Monsieur|Madame|Mme|Господин|Госпожа)\.?[ ]
-        (?P<name>[^\W\d_a-zß-ÿа-я][^\W\d_]+(?:[ ][^\W\d_a-zß-ÿа-я][^\W\d_]+)?)""",
+    r"""Bearer[ ]+(?P<secret>[A-Za-z0-9_.~+/-]{8,}={0,2})""",
+    # Up to four names, joined or with a particle between them.
+    r"""(?P<title>Mrs?|Ms|Miss|Herr|Frau|Señora?|Sra?|Monsieur|Madame|Mme|Dr|Prof|Doctor|Professor|Doktor
+        |Господин|Госпожа|Доктор|Профессор)\.?[ ](?P<name>NAME(?:[ ](?:(?:PARTICLE)[ ]){0,2}NAME){0,3})""".replace("PARTICLE", PARTICLES)
+    .replace("NAME", r"(?:[^\W\d_a-zß-ÿа-я]['’])?[^\W\d_a-zß-ÿа-я][^\W\d_]+(?:[-'’][^\W\d_a-zß-ÿа-я][^\W\d_]+)*"),
+    # A given name that is known needs no title.
+    rf"""(?P<name>(?:{'|'.join(n for names in NAMES.values() for n in names if n != 'Max')})[ ][^\W\d_a-zß-ÿа-я][^\W\d_]{{2,}})(?!\w)""",
 )]
-EMAIL = re.compile(r"(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)")
+#: The part of a mail address before the @ has at most 64 characters, and is looked for from there.
+MAILBOX, DOMAIN = re.compile(r"[\w.%+-]+\Z"), re.compile(r"@[\w-]+(?:\.[\w-]+)+")
+ADDRESS_6 = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}:[0-9A-Fa-f:]{2,36}(?![\w:])")
+#: What stands between the parts of one name, after a given name and after a family name.
+JOINED_GIVEN, JOINED = re.compile(rf"[-'’]|[ ](?:(?:{PARTICLES})[ ])*"), re.compile("[-'’]")
 #: A word that may repeat a part of a name.
 CAPITALISED = re.compile(r"(?<![^\W\d_])[^\W\d_a-zß-ÿа-я][^\W\d_]+")
 SECRET_NAME = re.compile(r"(?:token|key|secret|password|passwd|pwd)[\"']?\s{0,3}$", re.I)
@@ -92,11 +107,11 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     A name after a title counts as a given and a family name, or as a family name alone.
     Wherever the text repeats one of them with a capital, it is found again.
     """
-    found = []
+    found = [*_mail_addresses(text), *_addresses_6(text)]
     # Two characters more let a number's pattern see what follows it.
     searches = [NUMBER.finditer(text, m.start(), m.end() + 2) for m in NUMBERS.finditer(text)]
     searches += [pattern.finditer(text) for pattern in PATTERNS]
-    for search in [*searches, EMAIL.finditer(text)] if "@" in text else searches:
+    for search in searches:
         for match in search:
             kind = match.lastgroup
             start, end = match.span(kind)
@@ -108,8 +123,15 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
                 continue
             elif kind == "address" and any(int(x) > 255 for x in match[kind].split(".")):
                 continue
-            value = normal_form(kind, match[kind])
-            found.append((start, end, f"name-{TITLES[match['title'].lower()]}" if kind == "name" else kind, value))
+            if kind == "name":
+                end = start + len(_without_other_words(match[kind]))
+                if end == start:
+                    continue
+                title, first = match.groupdict().get("title") or "", re.match(r"\w+", match[kind])[0]
+                gender = TITLES.get(title.lower()) or ("m" if any(first in NAMES["m", s] for s in STEMS) else "f")
+                found.append((start, end, f"name-{gender}", text[start:end].casefold()))
+                continue
+            found.append((start, end, kind, normal_form(kind, match[kind])))
     found.sort()
     kept: list[tuple[int, int, str, str]] = []
     for entity in found:
@@ -118,6 +140,40 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     return _split_names(text, kept) if any(e[2].startswith("name") for e in kept) else kept
 
 
+def _mail_addresses(text: str) -> Iterator[tuple[int, int, str, str]]:
+    at = text.find("@")
+    while at >= 0:
+        mailbox, domain = MAILBOX.search(text[max(0, at - 64):at]), DOMAIN.match(text, at)
+        if mailbox and domain:
+            start = at - len(mailbox[0])
+            yield start, domain.end(), "email", normal_form("email", text[start:domain.end()])
+        at = text.find("@", at + 1)
+
+
+def _addresses_6(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """IP addresses of version 6; a time or a ratio is none."""
+    for match in ADDRESS_6.finditer(text) if "::" in text or text.count(":") > 6 else ():
+        try:
+            value = ipaddress.IPv6Address(match[0])
+        except ValueError:
+            continue
+        groups = [g for g in match[0].split(":") if g]
+        if len(groups) > 2 or max(map(len, groups), default=0) == 4:  # not a::b
+            yield *match.span(), "address", str(value)
+
+
+def _without_other_words(name: str) -> str:
+    """A name up to the first word that only looks like a part of it."""
+    kept = []
+    for word in name.split(" "):
+        if word[0].isupper() and word.casefold() in NO_NAMES:
+            break
+        kept.append(word)
+    while kept and not kept[-1][0].isupper():
+        kept.pop()
+    return " ".join(kept)
+
+
 def _split_names(text: str, found: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
     """``found`` with names in parts, and with further mentions of these parts."""
     full: dict[int, str] = {}     # the kind of each part of a full name, by its place
@@ -126,13 +182,18 @@ def _split_names(text: str, found: list[tuple[int, int, str, str]]) -> list[tupl
     alone: dict[str, str] = {}
     for start, end, kind, _ in found:
         if kind.startswith("name"):
-            *first, last = text[start:end].split(" ")
-            # Only Cyrillic family names depend on the gender.
-            own = kind if re.search("[а-яё]", last.casefold()) else "name"
-            (family if first else alone).setdefault(last.casefold(), own)
-            if first:
-                given.setdefault(first[0].casefold(), f"name-given-{kind[-1]}")
-                full |= {start: f"name-given-{kind[-1]}", end - len(last): own}
+            last = text.rfind(" ", start, end) + 1 or start
+            for part in CAPITALISED.finditer(text, start, end):
+                word = part[0].casefold()
+                if part.start() < last:
+                    given.setdefault(word, f"name-given-{kind[-1]}")
+                    full[part.start()] = f"name-given-{kind[-1]}"
+                    continue
+                # Only Cyrillic family names depend on the gender.
+                own = kind if re.search("[а-яё]", word) else "name"
+                (family if last > start else alone).setdefault(word, own)
+                if last > start:
+                    full[part.start()] = own
     kinds = alone | given | family
     out, at = [], 0
     for entity in [*(e for e in found if not e[2].startswith("name")), None]:
@@ -189,7 +250,7 @@ def make_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
                         for c in value.split("@")[0])
         return f"{local}.{draw.below(36**6):06d}@example.org"
     if kind == "address":
-        if longer:  # version 6 addresses set aside for documentation
+        if longer or ":" in value:  # version 6 addresses set aside for documentation
             return str(ipaddress.ip_address(int(ipaddress.ip_address("2001:db8::")) + draw.below(2**96)))
         # Version 4 addresses of the block set aside for benchmarks stay unroutable.
         return str(ipaddress.ip_address(int(ipaddress.ip_address("240.0.0.0")) + draw.below(2**28 - 1)))
@@ -276,7 +337,8 @@ def replace_entities(text: str | None, key: bytes, attempts: dict[tuple[str, str
         return text, 0
     out, at, count, before = [], 0, 0, ""
     for start, end, kind, value in find_entities(text):
-        count += not (before.startswith("name-given") and kind.startswith("name") and text[at:start] == " ")
+        joined = JOINED_GIVEN if before.startswith("name-given") else JOINED
+        count += not (before.startswith("name") and kind.startswith("name") and joined.fullmatch(text, at, start))
         surrogate = make_surrogate(key, kind, value, attempts.get((kind, value), 0))
         out += [text[at:start], in_format_of(text[start:end], kind, surrogate)]
         at, before = end, kind

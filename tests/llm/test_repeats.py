@@ -50,6 +50,15 @@ def test_documents_without_key_and_empty_table(spark):
     assert repeats.remove_repeats(df.limit(0)).count() == 0
 
 
+def test_keys_with_several_texts(spark):
+    shared = " ".join(f"s{i}" for i in range(15))
+    rows = [(1, "a"), (1, "a"), (2, shared + " one"), (2, "other " * 3 + shared), (3, "x " + shared), (3, "x " + shared), (4, "short")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r["row"]["doc_id"], r["n_words"], r["n_removed"]) for r in repeats.remove_repeats(df).collect())
+    assert got[:2] == [(1, 1, 0)] * 2 and got[4:] == [(3, 16, 15)] * 2 + [(4, 1, 0)]
+    assert [n for _, n, _ in got[2:4]] == [16, 18] and sorted(r for _, _, r in got[2:4]) == [0, 15]
+
+
 def test_documents_are_shuffled_once(spark, small_folder):
     df = spark.read.parquet(f"{small_folder}/documents.parquet")
     out = repeats.remove_repeats(df)
