@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import pytest
 
@@ -48,12 +49,39 @@ def test_layout_classes_keep_the_article(layout):
         assert pages.Page.read(source).text(None) == PROSE
 
 
-@pytest.mark.parametrize("name", ["sidebar", "left Sidebar", "widget-3", "ad2", "site-footer", "related-posts", "comments-area"])
+@pytest.mark.parametrize("name", ["sidebar", "left Sidebar", "widget-3", "ad2", "site-footer", "related-posts", "comments-area", "commentlist",
+                                  "comment-respond", "reader-comments", "cookie-consent", "kommentare"])
 def test_named_parts_are_left_out(name):
     source = f"<body><article><p>{PROSE}</p><div class='{name}'><p>Not part of the article.</p></div></article></body>"
     assert pages.Page.read(source).text(None) == PROSE
 
 
+def test_forms_and_headers_around_and_in_the_article():
+    inside = f"<body><form id='page'><input name=q><nav>Menu</nav><div class='text'><p>{PROSE}</p><p>{PROSE}</p></div></form></body>"
+    assert pages.Page.read(inside).text(None) == f"{PROSE} {PROSE}"
+    headed = f"<body><header>Big Site</header><article><header><h1>Title</h1></header><p>{PROSE}</p><form>Your mail <input></form></article></body>"
+    assert pages.Page.read(headed).text(None) == f"Title {PROSE}"
+
+
+@pytest.mark.parametrize("source", [
+    "<script " * 100_000, "<div " * 100_000, "<div class='x'>" * 100_000 + PROSE, "<ul>" * 50_000 + "</nav>" * 50_000 + PROSE,
+    "<div>" * 50_000 + PROSE + "</div>" * 50_000, "<a href='" * 20_000])
+def test_odd_markup_takes_little_time(source):
+    start = time.process_time()
+    text = pages.Page.read(source).text(None)
+    assert text in ("", PROSE) and time.process_time() - start < 10
+
+
+def test_the_host_decides_where_a_page_alone_would_not(spark):
+    """A short article loses to a long notice on its own page, but not where other pages show the place of articles."""
+    notice = "<div class='box'><p>" + "This long text stands on one page only and says nothing of interest. " * 3 + "</p></div>"
+    rows = [(i, "http://a.com/x", f"<body><div class='story'><p>{i} {PROSE * 5}</p></div></body>") for i in range(5)]
+    rows.append((9, "http://a.com/y", f"<body><div class='story'><p>{PROSE}</p></div>{notice}</body>"))
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["row"]["page_id"]: r["main_text"] for r in pages.extract_text(df).collect()}
+    assert got[9] == PROSE and pages.Page.read(rows[-1][2]).text(None) != PROSE
+
+
 def test_every_page_of_the_table(spark, folder):
     df = spark.read.parquet(f"{folder}/pages.parquet")
     for r in pages.extract_text(df).collect():
