@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +49,16 @@ def test_held_out_accuracy(spark, folder):
     assert right > 0.97 and kept > 0.99
 
 
+def test_no_ordinary_document_is_rejected_but_random_text_is(spark, folder):
+    docs = spark.read.parquet(f"{folder.replace('sf0.01', 'sf0.1')}/documents.parquet")
+    models = language.fit_languages(docs)
+    assert language.identify_languages(docs, models).where("letters > 0 AND NOT accepted").count() == 0
+    rng = random.Random(3)
+    odd = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz   ", k=400)) for _ in range(20)] + ["Это обычный русский текст о погоде. " * 9]
+    judged = language.identify_languages(spark.createDataFrame([(t,) for t in odd], "text string"), models)
+    assert judged.where("accepted").count() == 0
+
+
 def test_odd_texts(spark):
     train = [("en", "the cat and the dog sat on the mat"), ("de", "der hund und die katze sind hier"), (None, "x"), ("fr", None)]
     models = language.fit_languages(spark.createDataFrame(train * 30, "lang string, text string"))
