@@ -23,7 +23,8 @@ from churnstar.llm.lexicon import Lexicon
 
 ORDER = 4
 SAMPLE_ROWS = 2000  # labelled texts per language that a model is fitted on, about
-UNLIKE = 0.4         # of the way from ordinary text to the same text read backwards, a text is foreign
+UNLIKE = 0.45        # of the way from ordinary text to the same text read backwards, a text is foreign
+TRUSTED = 100        # held-out texts that bring the limit half of the way there
 STEADY = 500         # letters beyond which a text's average cost gets no steadier
 NO_LANGUAGE = "und"
 START, END = "\x02", "\x03"
@@ -166,9 +167,9 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
 
     Rows are drawn with a fixed seed, and whole texts are read.  Spark
     counts the n-grams; the driver receives their table, which the sample bounds.
-    A fifth of the sample is not fitted on and sets what a text may cost: twice the largest excess seen there, or
-    ``UNLIKE`` of what these texts cost more when they are read backwards, if that is more.  The latter hardly
-    depends on the sample, so that one odd text less doesn't make ordinary ones foreign.  Rows whose text or language is null are ignored.
+    A fifth of the sample is not fitted on and sets what a text may cost: twice the largest excess seen there, or, if that
+    is more, up to ``UNLIKE`` of what these texts cost more when they are read backwards, the nearer to it the more texts they are.
+    So with many texts no single odd one decides whether ordinary ones are foreign.  Rows whose text or language is null are ignored.
     """
     pairs = labelled.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text")).dropna()
     sizes = {r["language"]: r["count"] for r in pairs.groupBy("language").count().collect()}
@@ -189,8 +190,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
         excess = {r["lang_pred"]: r["m"] for r in judged.groupBy("lang_pred").agg(
             F.max((F.col("cost") - mean) * F.sqrt(F.least("letters", F.lit(STEADY)))).alias("m")).collect()}
         backwards = identify_languages(held.select("language", F.reverse("text").alias("text")), models).where("letters > 0")
-        unlike = {r["language"]: UNLIKE * (r["m"] - usual.get(r["language"], np.inf)) * STEADY**0.5
-                  for r in backwards.groupBy("row.language").agg(F.median("cost").alias("m")).collect()}
+        unlike = {r["language"]: UNLIKE * (r["m"] - usual.get(r["language"], np.inf)) * STEADY**0.5 * r["n"] / (r["n"] + TRUSTED)
+                  for r in backwards.groupBy("row.language").agg(F.median("cost").alias("m"), F.count("*").alias("n")).collect()}
         models.usual = np.array([usual.get(k, np.inf) for k in models.languages]).reshape(width)
         models.limit = np.array([max(2 * excess.get(k, 0), 2.0, unlike.get(k, 0)) for k in models.languages])
     return models

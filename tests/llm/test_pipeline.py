@@ -44,5 +44,17 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted(kept, key=str) == sorted([(1, a), (2, min(b, c)), (None, d)], key=str)
 
 
+def test_columns_of_any_name_survive(spark, folder_of):
+    rng = random.Random(8)
+    words = "the of and house river morning garden window people water letter small green often never walked".split()
+    rows = [(i, " ".join(rng.choices(words, k=80)), "en", f"id{i}", i, "c") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _id string, `a.b` long, clean string")
+    folder = folder_of([], [(1, "seven words that no text here has")])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+    assert docs.columns == ["doc_id", "text", "lang", "_id", "a.b", "clean"]
+    assert sorted(map(tuple, docs.collect())) == rows
+
+
 def test_empty_table(spark, folder_of):
     assert corpus_pipeline.run(spark, folder_of([], [])).count() == 0
