@@ -20,7 +20,7 @@ from churnstar.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and texts like none of the languages; fill in missing labels."""
     judged = language.identify_languages(docs, language.fit_languages(docs)).where("accepted")
-    return judged.select(*["row." + c if c != "lang" else F.coalesce("row.lang", "lang_pred").alias("lang")
+    return judged.select(*[F.col("row").getField(c).alias(c) if c != "lang" else F.coalesce("row.lang", "lang_pred").alias("lang")
                            for c in docs.columns])
 
 
@@ -31,13 +31,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     told apart by their texts, and come after all others.
     """
     by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
-    named = docs.withColumn("_id", F.coalesce("doc_id", by_text))
+    # Whole rows travel in one column, so that none of theirs can clash with the id.
+    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                        F.coalesce("doc_id", by_text).alias("_id"), "text")
     repeated = named.groupBy("_id").count().where("count > 1").select("_id")
     if not repeated.isEmpty():
-        one = named.join(repeated, "_id", "left_semi").groupBy("_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
-        named = named.join(repeated, "_id", "left_anti").select(*docs.columns, "_id").union(one.select("row.*", "_id"))
+        one = named.join(repeated, "_id", "left_semi").groupBy("_id").agg(F.min("row").alias("row"))
+        named = named.join(repeated, "_id", "left_anti").select("row", "_id", "text").union(
+            one.select("row", "_id", "row.text"))
     later = fingerprints.group_near_duplicates(named, "_id").where("_id != component_id").select("_id")
-    return named.join(later, "_id", "left_anti").select(*docs.columns)
+    return named.join(later, "_id", "left_anti").select("row.*")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
