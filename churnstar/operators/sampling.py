@@ -209,8 +209,3 @@ def smote(train: DataFrame, label: str, k: int = 5, seed: int = 42, exact: bool
         F.col("id").alias("parent_order"), F.col("n_id").alias("neighbour_order"),
         F.zip_with("x", "n_x", lambda a, b: a + F.col("_u") * (b - a)).alias(features))
     return base.unionByName(made)
-
-
-def class_balance(df: DataFrame, label: str) -> DataFrame:
-    return df.groupBy(label).agg(F.count(F.lit(1)).alias("row_count"))
-
