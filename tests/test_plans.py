@@ -6,9 +6,10 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
-from churnstar.operators import models
-from churnstar.plans import changes, requests, snapshot
+from churnstar.operators import models, normalise
+from churnstar.plans import changes, requests, snapshot, warehouse
 from churnstar.plans.modeling import prepare
 from churnstar.sources.snapshot import read_snapshot
 from tests.conftest import data_root
@@ -48,3 +49,16 @@ def test_scans_are_pruned(spark):
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("note" not in s and "gender" not in s and "TotalCharges" not in s
                            for s in schemas), schemas
+
+
+def joins_of(df) -> list[str]:
+    return re.findall(r"(\w+Join \w+) ", plan_of(df))
+
+
+def test_tables_that_grow_with_the_customers_are_never_broadcast(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    services = warehouse.build_customer_services(spark, folder)
+    assert joins_of(services) == ["SortMergeJoin LeftSemi"]
+    tables = {name: spark.createDataFrame([], df.schema)
+              for name, df in warehouse.operational_tables(spark, folder).items()}
+    assert joins_of(normalise.rejoin_operational(tables)).count("SortMergeJoin Inner") == 3
