@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnstar import spec
 from churnstar.functions import date_key, day_name, is_weekend, month_name, us_week
-from churnstar.operators.keys import dense_keys
+from churnstar.operators.keys import dense_keys, grows
 from churnstar.operators.normalise import contract_billing_pairs
 
 
@@ -49,7 +49,7 @@ def dim_payment_method(methods: DataFrame, as_of: date) -> DataFrame:
 def dim_services(services: DataFrame, entertainment: DataFrame, as_of: date) -> DataFrame:
     """Customers present in both service tables; both sides grow with the
     customers, so this is a shuffle join on CustomerID."""
-    joined = services.join(entertainment, "CustomerID")
+    joined = services.join(grows(entertainment), "CustomerID")
     keyed = dense_keys(joined, ["CustomerID"], "ServiceKey")
     return stamp_validity(keyed, as_of).select(*spec.WAREHOUSE_TABLES["DimServices"].names)
 

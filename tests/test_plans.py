@@ -9,6 +9,7 @@ import os
 import re
 
 from churnstar.operators import models, normalise
+from churnstar.operators import warehouse as star
 from churnstar.plans import changes, requests, snapshot, warehouse
 from churnstar.plans.modeling import prepare
 from churnstar.sources.snapshot import read_snapshot
@@ -62,3 +63,11 @@ def test_tables_that_grow_with_the_customers_are_never_broadcast(spark):
     tables = {name: spark.createDataFrame([], df.schema)
               for name, df in warehouse.operational_tables(spark, folder).items()}
     assert joins_of(normalise.rejoin_operational(tables)).count("SortMergeJoin Inner") == 3
+
+
+def test_the_services_dimension_joins_without_a_broadcast(spark, monkeypatch):
+    folder = os.path.join(data_root(), "sf0.001")
+    joined = []
+    monkeypatch.setattr(star, "dense_keys", lambda df, order, name: joined.append(df) or df.withColumn(name, df[order[0]]))
+    warehouse.dim_services(spark, folder)
+    assert sorted(joins_of(joined[0])) == ["SortMergeJoin Inner"] + ["SortMergeJoin LeftSemi"] * 2
