@@ -71,6 +71,15 @@ def test_approximate_neighbours_reach_recall(spark, minority):
     assert hits / len(rows) >= 0.9
 
 
+@pytest.mark.parametrize("search", [sampling.exact_neighbours, sampling.approximate_neighbours])
+def test_a_large_group_of_equal_points_is_not_compared_in_full(spark, search):
+    copies = spark.range(200_000).select("id", F.array(F.lit(1.0), F.lit(2.0)).alias("x"))
+    points = copies.unionByName(spark.createDataFrame([(-1, [1.0, 5.0])], copies.schema))
+    found = search(points, 2).where("q_id IN (-1, 0, 1, 199999)").orderBy("q_id", "rank").collect()
+    assert [(r.q_id, r.n_id, r.d2) for r in found] == [
+        (-1, 0, 9.0), (-1, 1, 9.0), (0, 1, 0.0), (0, 2, 0.0), (1, 0, 0.0), (1, 2, 0.0), (199999, 0, 0.0), (199999, 1, 0.0)]
+
+
 @pytest.mark.parametrize("exact", [True, False])
 def test_smote_balances_and_stays_on_segments(prepared, minority, exact):
     out = sampling.smote(prepared.train, spec.LABEL, k=5, seed=42, exact=exact)
