@@ -81,3 +81,11 @@ def test_clearing_logs_every_customer_once_in_id_order(spark):
     assert ids == sorted(ids) and len(set(ids)) == len(ids)
     assert [r.AuditID for r in audit] == list(range(1, len(audit) + 1))
     assert {r.Action for r in audit} == {"DELETE"}
+
+
+def test_a_fit_runs_over_no_more_partitions_than_cores(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(models.Pipeline, "fit", lambda _self, rows: seen.append(rows.rdd.getNumPartitions()))
+    rows = spark.range(100, numPartitions=50).selectExpr("array(double(id)) AS features", "id % 2 AS y")
+    models.train(rows, "logistic", label="y")
+    assert seen == [spark.sparkContext.defaultParallelism]
