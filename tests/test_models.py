@@ -89,3 +89,8 @@ def test_a_fit_runs_over_no_more_partitions_than_cores(spark, monkeypatch):
     rows = spark.range(100, numPartitions=50).selectExpr("array(double(id)) AS features", "id % 2 AS y")
     models.train(rows, "logistic", label="y")
     assert seen == [spark.sparkContext.defaultParallelism]
+
+
+def test_deep_trees_are_not_walked_again_for_each_level():
+    forest = models._estimator("forest", 100, "y", 42)
+    assert forest.getCacheNodeIds() and (forest.getNumTrees(), forest.getMaxDepth()) == (100, 30)
