@@ -91,6 +91,14 @@ def test_a_fit_runs_over_no_more_partitions_than_cores(spark, monkeypatch):
     assert seen == [spark.sparkContext.defaultParallelism]
 
 
+def test_a_fit_deals_rows_evenly_over_its_partitions(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(models.Pipeline, "fit", lambda _self, rows: seen.extend(rows.rdd.glom().map(len).collect()))
+    ids = spark.range(8000, numPartitions=1).union(spark.range(8000, 8400, numPartitions=40))
+    models.train(ids.selectExpr("array(double(id)) AS features", "id % 2 AS y"), "logistic", label="y")
+    assert sum(seen) == 8400 and max(seen) <= 1.1 * sum(seen) / len(seen)
+
+
 def test_deep_trees_are_not_walked_again_for_each_level():
     forest = models._estimator("forest", 100, "y", 42)
     assert forest.getCacheNodeIds() and (forest.getNumTrees(), forest.getMaxDepth()) == (100, 30)
