@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnstar import spec
-from churnstar.operators import sampling
+from churnstar.operators import neighbours, sampling
 from churnstar.plans.modeling import prepare
 from tests.conftest import data_root
 
@@ -102,3 +102,22 @@ def test_smote_balances_and_stays_on_segments(prepared, minority, exact):
     assert exact_hits / len(made) >= (1.0 if exact else 0.9)
     test_ids = {r.source_order for r in prepared.test.select("source_order").collect()}
     assert not {r.parent_order for r in made} & test_ids
+
+
+def test_smote_prepares_the_training_rows_only_once_for_the_search(spark):
+    prepared = spark.sparkContext.accumulator(0)
+
+    def vector(i):
+        prepared.add(1)
+        return [float(i), float(i % 7)]
+
+    rows = spark.range(300).select(F.col("id").alias("source_order"), (F.col("id") < 100).cast("int").alias("y"),
+                                   F.udf(vector, "array<double>")("id").alias("features"))
+    assert sampling.smote(rows, "y", exact=False).where(F.size("features") == 2).count() == 400
+    assert prepared.value <= 300 + 100  # all rows for the result, the smaller class for the search
+
+
+def test_a_small_search_gives_every_core_a_slice():
+    assert neighbours.slice_count(80_000, 16_384, 12) == 12
+    assert neighbours.slice_count(1_000, 16_384, 12) == 1
+    assert neighbours.slice_count(4_000_000, 16_384, 12) == 245
