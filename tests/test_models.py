@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from churnstar import spec
-from churnstar.operators import metrics, models
+from churnstar.operators import forest, metrics, models
 from churnstar.plans import loading
 from churnstar.plans.modeling import prepare
 from churnstar.sources.snapshot import read_snapshot
@@ -99,6 +100,15 @@ def test_a_fit_deals_rows_evenly_over_its_partitions(spark, monkeypatch):
     assert sum(seen) == 8400 and max(seen) <= 1.1 * sum(seen) / len(seen)
 
 
-def test_deep_trees_are_not_walked_again_for_each_level():
-    forest = models._estimator("forest", 100, "y", 42)
-    assert forest.getCacheNodeIds() and (forest.getNumTrees(), forest.getMaxDepth()) == (100, 30)
+def test_deep_trees_are_not_walked_again_for_each_level(spark, monkeypatch):
+    fits = []
+    monkeypatch.setattr(forest, "fit", lambda *_args, **settings: fits.append(settings))
+    models.train(spark.range(8).selectExpr("array(double(id)) AS features", "id % 2 AS y"), "forest", label="y")
+    assert fits == [{"trees": 100, "seed": 42}]
+    monkeypatch.delattr(forest.Tree, "leaf")
+    bins = np.arange(200, dtype=np.uint8)[:, None]
+    tree = forest._grown(bins, 1 + forest.ONES * (bins[:, 0] % 2), 1, np.array([201]), np.random.default_rng(1))
+    depth = np.zeros(len(tree.below), dtype=int)
+    for node in np.flatnonzero(tree.below):
+        depth[tree.below[node]:tree.below[node] + 2] = depth[node] + 1
+    assert depth.max() >= 30 and set(tree.share[tree.below == 0]) == {0.0, 1.0}
