@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnstar import spec
 from churnstar.operators import forest, metrics, models
-from churnstar.plans import loading
+from churnstar.plans import loading, modeling
 from churnstar.plans.modeling import prepare
 from churnstar.sources.snapshot import read_snapshot
 from tests.conftest import data_root
@@ -112,3 +112,14 @@ def test_deep_trees_are_not_walked_again_for_each_level(spark, monkeypatch):
     for node in np.flatnonzero(tree.below):
         depth[tree.below[node]:tree.below[node] + 2] = depth[node] + 1
     assert depth.max() >= 30 and set(tree.share[tree.below == 0]) == {0.0, 1.0}
+
+
+def test_comparing_models_scores_the_test_rows_once(spark, monkeypatch):
+    seen, stump = [], modeling.models.boosting.BoostedTrees(np.zeros((1, 1), dtype=int), np.ones((1, 1)), np.array([[-1.0, 1.0]]))
+    sweep = metrics.threshold_sweep
+    monkeypatch.setattr(models, "train", lambda *_args, **_kwargs: stump)
+    monkeypatch.setattr(modeling, "balanced_train", lambda prepared: prepared.train)
+    monkeypatch.setattr(modeling.BundleStore, "publish", lambda *_args: None)
+    monkeypatch.setattr(metrics, "threshold_sweep", lambda scored: seen.append(scored) or sweep(scored))
+    assert modeling.compare_churn_models(spark, f"{data_root()}/sf0.001").count() == 4
+    assert "ArrowEval" not in (plan := seen[0]._jdf.queryExecution().executedPlan().toString()) and "Union" not in plan
